@@ -7,6 +7,8 @@ so that a lost executor never loses data that a later stage needs.
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -23,6 +25,28 @@ SESSION_DEFAULTS = {
 }
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the session's Python workers import this package.
+
+    Only the streaming state functions run Python on executors. A cluster
+    deployment ships the package with ``--py-files`` or installs it on the
+    executors; a local session gets a zip of the package once.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    archive = shutil.make_archive(
+        os.path.join(out, "feedlake"), "zip", root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir)
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "feedlake") -> SparkSession:
     """A local session for development and tests."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
