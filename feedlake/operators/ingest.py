@@ -180,13 +180,22 @@ def news_page_flags(pages: DataFrame) -> DataFrame:
     )
 
 
+def latest_news_flags(pages: DataFrame) -> DataFrame:
+    """News page flags with the parsed body, a page landed twice counted once."""
+    return _latest_landing(news_page_flags(pages), ["pull_id", "key"])
+
+
 def cut_news_pages(pages: DataFrame) -> DataFrame:
     """Per (pull, topic), pages in order from 1 while no page so far is failed, empty or titleless.
 
     Adds the group's ``failed`` flag: its first stopping page is an error
     other than maximumResultsReached, or is not JSON.
     """
-    flags = _latest_landing(news_page_flags(pages), ["pull_id", "key"])
+    return cut_news_flags(latest_news_flags(pages))
+
+
+def cut_news_flags(flags: DataFrame) -> DataFrame:
+    """``cut_news_pages`` over already parsed and deduplicated page flags."""
     w = Window.partitionBy("pull_id", "key").orderBy("page")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     marked = flags.withColumn("_rn", F.row_number().over(w)).withColumn(
@@ -199,7 +208,11 @@ def cut_news_pages(pages: DataFrame) -> DataFrame:
 
 def news_failures(pages: DataFrame) -> DataFrame:
     """(pull_id, failed): whether any topic of a news pull met a failing page."""
-    flags = _latest_landing(news_page_flags(pages), ["pull_id", "key"])
+    return news_failures_from_flags(latest_news_flags(pages))
+
+
+def news_failures_from_flags(flags: DataFrame) -> DataFrame:
+    """``news_failures`` over already parsed and deduplicated page flags."""
     first_stop = flags.where("stops").groupBy("pull_id", "key").agg(F.min_by("failed_page", "page").alias("failed"))
     return (
         flags.select("pull_id", "key")
@@ -210,10 +223,16 @@ def news_failures(pages: DataFrame) -> DataFrame:
     )
 
 
-def article_rows(pages_with_body: DataFrame, pulled_date: Column) -> DataFrame:
-    """Lake rows from articles: null titles dropped, empty ones kept, offsets discarded."""
-    arts = pages_with_body.select("integration", F.col("key").alias("topic"), pulled_date.alias("pulled_date"), F.explode("b.articles").alias("a"))
+def article_rows(pages_with_body: DataFrame, pulled_date: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Lake rows from articles: null titles dropped, empty ones kept, offsets discarded.
+
+    ``keep`` names page columns carried along (such as ``pull_id``).
+    """
+    arts = pages_with_body.select(
+        *keep, "integration", F.col("key").alias("topic"), pulled_date.alias("pulled_date"), F.explode("b.articles").alias("a")
+    )
     rows = arts.select(
+        *keep,
         "pulled_date",
         "integration",
         "topic",
@@ -235,9 +254,29 @@ def normalize_articles(pages: DataFrame) -> DataFrame:
 
 def ingest_news(pages: DataFrame) -> DataFrame:
     """Lake rows of a news ingest: articles of kept pages of topic listings, dated by the pull's start."""
-    kept = cut_news_pages(pages.where(F.col("key").isNotNull()))
-    starts = pull_starts(pages).select("pull_id", F.to_date("started_at").alias("pull_date"))
-    return article_rows(kept.join(starts, "pull_id"), F.col("pull_date"))
+    news = pages.where(F.col("kind") == "news")
+    return news_rows_by_pull(latest_news_flags(news), pull_starts(news)).drop("pull_id")
+
+
+def news_rows_by_pull(flags: DataFrame, starts: DataFrame) -> DataFrame:
+    """News lake rows with their ``pull_id``, from parsed page flags and pull starts."""
+    kept = cut_news_flags(flags.where(F.col("key").isNotNull()))
+    dated = starts.select("pull_id", F.to_date("started_at").alias("pull_date"))
+    return article_rows(kept.join(dated, "pull_id"), F.col("pull_date"), keep=("pull_id",))
+
+
+def pull_report(starts: DataFrame, rows_by_pull: DataFrame, failures: DataFrame, kind: str) -> DataFrame:
+    """Per pull of one kind: integration, lake rows yielded (0 if none), failure and start."""
+    counts = rows_by_pull.groupBy("pull_id").agg(F.count(F.lit(1)).alias("processed"))
+    return starts.join(counts, "pull_id", "left").join(failures, "pull_id", "left").select(
+        "pull_id",
+        "integration",
+        F.lit(kind).alias("kind"),
+        F.coalesce("processed", F.lit(0)).cast("long").alias("processed"),
+        F.coalesce("failed", F.lit(False)).alias("failed"),
+        "started_at",
+        *[c for c in failures.columns if c not in ("pull_id", "failed")],
+    )
 
 
 # Video ------------------------------------------------------------------------------------------

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,23 +78,42 @@ def _pull_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_news_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """News ingest: lake rows appended to a fresh lake, with the pull report beside it; the lake read back."""
+    """News ingest: lake rows appended to a fresh lake, with the pull report beside it; the lake read back.
+
+    The landed bodies are parsed once: the parsed page flags and the rows are
+    kept (memory, then disk) for both the lake write and the pull report.
+    """
     root = fresh_dir(spark, "news-ingest")
-    write_lake(ing.ingest_news(_pages(spark, data_dir)), f"{root}/lake")
-    report = _pull_report(spark, data_dir).where(F.col("kind") == "news")
-    report.write.parquet(f"{root}/pulls")
+    news = _pages(spark, data_dir).where(F.col("kind") == "news")
+    starts = ing.pull_starts(news)
+    flags = ing.latest_news_flags(news).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = ing.news_rows_by_pull(flags, starts).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_lake(rows.drop("pull_id"), f"{root}/lake")
+        ing.pull_report(starts, rows, ing.news_failures_from_flags(flags), "news").write.parquet(f"{root}/pulls")
+    finally:
+        rows.unpersist()
+        flags.unpersist()
     return read_lake(spark, f"{root}/lake")
 
 
 def ingest_video_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Video ingest: lake rows appended to a fresh lake, with truncated pulls reported; the lake read back."""
+    """Video ingest: lake rows appended to a fresh lake, with truncated pulls reported; the lake read back.
+
+    The videos of each pull's top channels are kept (memory, then disk) for
+    both the lake write and the pull report.
+    """
     root = fresh_dir(spark, "video-ingest")
-    pages = _pages(spark, data_dir)
-    write_lake(ing.ingest_videos(pages, read_table(spark, data_dir, "puller_state")), f"{root}/lake")
-    report = _pull_report(spark, data_dir).where(F.col("kind") == "video").join(
-        ing.listing_outcomes(pages).select("pull_id", "truncated"), "pull_id", "left"
-    )
-    report.write.parquet(f"{root}/pulls")
+    listed = _pages(spark, data_dir).where(F.col("kind").isin("subscriptions", "search"))
+    starts = ing.pull_starts(listed)
+    videos = ing.channel_videos(listed, read_table(spark, data_dir, "puller_state")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        dated = videos.join(starts.select("pull_id", F.to_date("started_at").alias("pull_date")), "pull_id")
+        write_lake(ing.video_rows(dated, F.col("pull_date")), f"{root}/lake")
+        outcomes = ing.listing_outcomes(listed).select("pull_id", "failed", "truncated")
+        ing.pull_report(starts, videos, outcomes, "video").write.parquet(f"{root}/pulls")
+    finally:
+        videos.unpersist()
     return read_lake(spark, f"{root}/lake")
 
 

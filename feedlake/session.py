@@ -14,13 +14,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job expects: UTC wall clock, adaptive execution with skew
-# handling, and no web server.
+# Settings every job expects: UTC wall clock, adaptive execution that splits
+# a hot key's join partition even when that costs an extra shuffle, and no web
+# server.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
 }
 
