@@ -501,3 +501,14 @@ def _rows_per_pull_news(pages: DataFrame) -> DataFrame:
 
 def _rows_per_pull_video(pages: DataFrame, states: DataFrame) -> DataFrame:
     return channel_videos(pages, states).groupBy("pull_id").agg(F.count(F.lit(1)).alias("video_rows"))
+
+
+def integration_pull_health(report: DataFrame) -> DataFrame:
+    """Per integration and provider kind: pulls, failed pulls, rows stored and the latest pulls."""
+    return report.groupBy("integration", "kind").agg(
+        F.count(F.lit(1)).alias("pulls"),
+        F.count(F.when(F.col("failed"), 1)).alias("failed_pulls"),
+        F.sum("processed").cast("long").alias("processed"),
+        F.max(F.when(~F.col("failed"), F.col("started_at"))).alias("last_success_at"),
+        F.max("started_at").alias("last_pull_at"),
+    )

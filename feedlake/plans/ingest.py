@@ -131,3 +131,8 @@ def advance_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_dir(spark, "cursors")
     pulls.cursor_states(moved).write.parquet(path)
     return cursors(spark.read.schema(PULLER_STATE).parquet(path))
+
+
+def integration_pull_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pull counts, failures, stored rows and latest successful pull per integration."""
+    return ing.integration_pull_health(_pull_report(spark, data_dir))

@@ -15,6 +15,7 @@ from feedlake.operators import recommend as rec
 from feedlake.operators import store as st
 from feedlake.session import fresh_dir
 from feedlake.sources.lake import compact_lake, read_lake, write_lake
+from feedlake.sources.lake import lake_partition_stats as lake_stats
 from feedlake.sources.reports import read_run_report, write_run_report
 from feedlake.sources.tables import read_or_empty, read_table, table_path
 from feedlake.streaming.recommend_job import BATCH_COUNTS, RecommendationStore, run_incremental
@@ -235,6 +236,13 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_lake(spark, small, fresh_dir(spark, "lake-compacted"))
 
 
+def lake_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake as pullers land it (at most 100 rows per file), measured per partition."""
+    small = fresh_dir(spark, "lake-landed")
+    write_lake(lake(spark, data_dir), small, max_records_per_file=100)
+    return lake_stats(spark, small)
+
+
 def run_store(spark: SparkSession, data_dir: str, date=DAY, run_id: str = RUN_ID) -> RecommendationStore:
     """Run the incremental job over the lake into a fresh store and checkpoint."""
     root = fresh_dir(spark, "recommendations")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlake.schemas import LAKE, LAKE_COLUMNS
 
@@ -62,3 +63,23 @@ def compact_lake(spark: SparkSession, source: str, target: str, max_records_per_
         raise ValueError("compaction must write to a fresh location")
     write_lake(read_lake(spark, source), target, max_records_per_file)
     return read_lake(spark, target)
+
+
+def lake_partition_stats(spark: SparkSession, path: str, small_file_bytes: int = 32 * 1024 * 1024) -> DataFrame:
+    """Rows, files and bytes of every lake partition, flagging partitions worth compacting.
+
+    A partition is a compaction candidate when it has more than one file and
+    its files average under ``small_file_bytes``. File sizes come from the
+    scan's file metadata; counts are aggregated per file first, then per
+    partition.
+    """
+    scan = spark.read.schema(LAKE).parquet(path).select(
+        *PARTITION_COLUMNS, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")
+    )
+    files = scan.groupBy(*PARTITION_COLUMNS, "file").agg(F.count(F.lit(1)).alias("rows"), F.max("size").alias("bytes"))
+    stats = files.groupBy(*PARTITION_COLUMNS).agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes")
+    )
+    return stats.withColumn(
+        "compact", (F.col("files") > 1) & (F.col("bytes") / F.col("files") < F.lit(small_file_bytes))
+    )
