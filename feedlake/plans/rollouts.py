@@ -26,7 +26,7 @@ FROM traffic_sample WHERE type = 'kafka_consumer'
 
 # First failing sample of every deployed service within 30 s of its deploy.
 SERVICE_VERDICTS_SQL = """
-WITH judged AS (
+WITH checked AS (
   SELECT *, CASE WHEN type = 'kafka_consumer' AND lag > 1000 THEN 'Consumer lag too big'
                  WHEN type IN ('http', 'kafka_consumer') AND 100 - (total - errors) > 5 THEN 'Error ratio > 5%' END AS error
   FROM traffic_sample
@@ -35,7 +35,7 @@ WITH judged AS (
          CASE WHEN j.type = 'http' THEN 'HTTP traffic check' ELSE 'Kafka consumer traffic check' END
            || ' failed for service=' || j.service_id || ' reason=' || j.error AS message,
          row_number() OVER (PARTITION BY s.rollout_id, s.position ORDER BY j.ts, j.aspect_pos, message) AS n
-  FROM rollout_service s JOIN judged j
+  FROM rollout_service s JOIN checked j
     ON j.rollout_id = s.rollout_id AND j.service_id = s.service_id
    AND j.ts >= s.deployed_at AND j.ts <= s.deployed_at + INTERVAL 30 SECOND
   WHERE j.error IS NOT NULL

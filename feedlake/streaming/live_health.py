@@ -1,6 +1,6 @@
 """Live service health: each deployed service's first failing sample, emitted once.
 
-Traffic samples are read as a stream and judged as they arrive; only failing
+Traffic samples are read as a stream and checked as they arrive; only failing
 samples are joined (stream to static) to the deployed services whose 30-second
 monitoring period contains them. Per service the state remembers whether its
 failure was already emitted, and an event-time timeout drops that state once
@@ -64,7 +64,7 @@ def run_live_health(
     max_files_per_trigger: int | None = None, timeout_seconds: float | None = None,
     period: int = ro.MONITORING_SECONDS,
 ) -> None:
-    """Judge every unseen traffic sample file, emit new first failures, then stop."""
+    """Check every unseen traffic sample file, emit new first failures, then stop."""
     samples = stream_log(spark, samples_source, schemas.TRAFFIC_SAMPLE, max_files_per_trigger)
     failing = ro.failing_samples(samples.withWatermark("ts", "0 seconds"))
     watched = services.select("rollout_id", "position", "service_id", "deployed_at")
