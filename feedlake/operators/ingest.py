@@ -304,7 +304,7 @@ def parse_subscription_pages(pages: DataFrame) -> DataFrame:
 
 def parse_video_pages(pages: DataFrame) -> DataFrame:
     """Videos of every search page with UTC publication time, or one row with the page's error reason."""
-    search = pages.where(F.col("kind") == "search").withColumn("b", F.from_json("body", SEARCH_BODY, JSON_OPTIONS))
+    search = with_listing_body(pages.where(F.col("kind") == "search")).withColumn("b", F.col("listing_body"))
     valid = search.where(F.col(f"b.{CORRUPT}").isNull())
     base = ["landing_id", "pull_id", "integration", F.col("key").alias("channel_id"), "page"]
     videos = valid.where(F.col("b.error").isNull()).select(
@@ -336,10 +336,21 @@ def parse_video_pages(pages: DataFrame) -> DataFrame:
     return videos.unionByName(errors)
 
 
+def with_listing_body(pages: DataFrame) -> DataFrame:
+    """Pages with ``listing_body``, the body parsed as a search listing (once, if not done yet).
+
+    Paging flags of both listing kinds and search videos read this one parse,
+    so a job that persists the result parses each body once for all of them.
+    """
+    if "listing_body" in pages.columns:
+        return pages
+    return pages.withColumn("listing_body", F.from_json("body", SEARCH_BODY, JSON_OPTIONS))
+
+
 def token_page_flags(pages: DataFrame) -> DataFrame:
     """Per landed subscription or search page: next token, error reason, and whether it is readable."""
     listed = pages.where(F.col("kind").isin("subscriptions", "search"))
-    with_body = listed.withColumn("b", F.from_json("body", SEARCH_BODY, JSON_OPTIONS))
+    with_body = with_listing_body(listed).withColumn("b", F.col("listing_body"))
     invalid = F.col(f"b.{CORRUPT}").isNotNull()
     return with_body.select(
         "landing_id",

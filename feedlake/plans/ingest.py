@@ -100,20 +100,23 @@ def ingest_news_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_video_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Video ingest: lake rows appended to a fresh lake, with truncated pulls reported; the lake read back.
 
-    The videos of each pull's top channels are kept (memory, then disk) for
+    Listing bodies are parsed once for paging cuts, videos and outcomes, and
+    the videos of each pull's top channels are kept (memory, then disk) for
     both the lake write and the pull report.
     """
     root = fresh_dir(spark, "video-ingest")
     listed = _pages(spark, data_dir).where(F.col("kind").isin("subscriptions", "search"))
     starts = ing.pull_starts(listed)
-    videos = ing.channel_videos(listed, read_table(spark, data_dir, "puller_state")).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = ing.with_listing_body(listed).persist(StorageLevel.MEMORY_AND_DISK)
+    videos = ing.channel_videos(parsed, read_table(spark, data_dir, "puller_state")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         dated = videos.join(starts.select("pull_id", F.to_date("started_at").alias("pull_date")), "pull_id")
         write_lake(ing.video_rows(dated, F.col("pull_date")), f"{root}/lake")
-        outcomes = ing.listing_outcomes(listed).select("pull_id", "failed", "truncated")
+        outcomes = ing.listing_outcomes(parsed).select("pull_id", "failed", "truncated")
         ing.pull_report(starts, videos, outcomes, "video").write.parquet(f"{root}/pulls")
     finally:
         videos.unpersist()
+        parsed.unpersist()
     return read_lake(spark, f"{root}/lake")
 
 
