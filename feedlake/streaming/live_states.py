@@ -1,24 +1,26 @@
 """Live order and application states, maintained over their event streams.
 
-Each log is read as a file stream with an event-time watermark on ``ts`` and
-grouped by its key into ``applyInPandasWithState``. Per key the state holds
-the current record, the last applied event key and the next deadline:
-
-* events of a micro-batch are applied in (ts, seq, event_id) order, firing any
-  deadline that falls before an event first (an event at its deadline is on
-  time);
-* an event-time timeout at the next deadline fires it once the watermark has
-  passed it, so deadlines fire as event time advances even for keys that get
-  no new events, including in the last, data-less batch of an
+Each log is read as a file stream with an event-time watermark on ``ts`` (its
+delay is the allowed lateness) and grouped by its key into
+``applyInPandasWithState``. Per key the state holds the committed record, the
+events not yet older than the watermark, and the last emitted view:
+
+* events are applied in (ts, seq, event_id) order, firing any deadline that
+  falls before an event first (an event at its deadline is on time); only
+  events older than the watermark are committed, so events arriving out of
+  order within the allowed lateness are still applied in order;
+* an event-time timeout at the next deadline wakes the key once event time
+  has passed it, so deadlines fire as event time advances even for keys that
+  get no new events, including in the last, data-less batch of an
   ``availableNow`` run;
-* an event whose key is not after the last applied one (a repeated copy, or a
-  replay after a restart) changes nothing.
+* an event whose key is not after the last committed one (a repeated copy, or
+  a replay after a restart) changes nothing.
 
-Every change of a key's record is appended to a file sink as a new version;
-the current states are the latest version per key. The sink and the state
-store share one checkpoint, so a restarted job resumes without applying any
-event twice. The stream must arrive in event-time order: a row older than the
-watermark (the latest event time of earlier batches) is dropped by Spark.
+Every change of a key's view is appended to a file sink as a new version; the
+current states are the latest version per key. The sink and the state store
+share one checkpoint, so a restarted job resumes without applying any event
+twice. Rows older than the watermark are dropped by Spark, so the allowed
+lateness bounds how far out of order the stream may arrive.
 
 The per-key rules are small Python helpers (one call per key and batch); all
 grouping, shuffling and state keeping is Spark's.
@@ -26,6 +28,7 @@ grouping, shuffling and state keeping is Spark's.
 
 from __future__ import annotations
 
+import functools
 import json
 from collections.abc import Iterator
 
@@ -57,15 +60,6 @@ def stream_log(spark: SparkSession, path: str, schema: T.StructType, max_files_p
     return reader.parquet(path)
 
 
-def _sorted_events(pdfs: Iterator[pd.DataFrame]) -> list[dict]:
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
-        return []
-    pdf = pd.concat(frames, ignore_index=True).drop_duplicates("event_id")
-    pdf = pdf.sort_values(["us", "seq", "event_id"], kind="mergesort")
-    return pdf.to_dict("records")
-
-
 def _plain(v):
     """A pandas cell as a plain Python value (NaN and NaT become None)."""
     if v is None:
@@ -80,48 +74,97 @@ def _plain(v):
     return v
 
 
-def _event_key(e: dict) -> list:
-    return [int(e["us"]), int(e["seq"]), int(e["event_id"])]
+def _sorted_events(pdfs: Iterator[pd.DataFrame]) -> list[dict]:
+    """The batch's events of one key as plain dicts with their order key ``k``, copies dropped."""
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return []
+    pdf = pd.concat(frames, ignore_index=True).drop_duplicates("event_id")
+    pdf = pdf.sort_values(["us", "seq", "event_id"], kind="mergesort")
+    events = []
+    for row in pdf.drop(columns=["ts"], errors="ignore").to_dict("records"):
+        e = {c: _plain(v) for c, v in row.items()}
+        e["k"] = [int(e["us"]), int(e["seq"]), int(e["event_id"])]
+        events.append(e)
+    return events
+
+
+def _fold(record, events, start, apply, due, close):
+    """Apply events in key order to a record (None before its start), firing deadlines between them."""
+    for e in events:
+        k = e["k"]
+        if record is None:
+            record = start(e)
+            if record is not None:
+                record["last"] = k
+            continue
+        if record.get("ended") or k <= record["last"]:
+            continue
+        d = due(record)
+        if d is not None and d[0] < k[0]:
+            close(record, d)
+            if record.get("ended"):
+                continue
+        apply(record, e)
+        record["last"] = k
+    return record
+
+
+def _fire_due(record, until_us: int, inclusive: bool, due, close) -> None:
+    if record is None or record.get("ended"):
+        return
+    d = due(record)
+    if d is not None and (d[0] < until_us or (inclusive and d[0] == until_us)):
+        close(record, d)
+
 
+def _run_machine(key, pdfs, state: GroupState, start, apply, due, close, emit, lateness_us: int = 0):
+    """Drive one key's rules over a micro-batch, or on a timeout.
 
-def _run_machine(key, pdfs, state: GroupState, start, apply, due, close, emit):
-    """Drive one key's rules over a micro-batch, or fire its deadline on a timeout."""
-    s = json.loads(state.get[0]) if state.exists else None
-    wm_us = state.getCurrentWatermarkMs() * 1000
-    changed = False
+    Events older than the watermark are final: they are applied to the
+    committed record, and deadlines before the watermark fire on it. Newer
+    events wait in a buffer, ordered by key, since an earlier one may still
+    arrive within the allowed lateness. The emitted view is the committed
+    record with the buffered events applied and the deadlines fired up to the
+    latest event time seen (the watermark plus the lateness); a later version
+    supersedes it.
+    """
+    st = json.loads(state.get[0]) if state.exists else {"record": None, "pending": [], "view": None, "version": 0}
+    wm_ms = state.getCurrentWatermarkMs()
+    wm_us = wm_ms * 1000
     if not state.hasTimedOut:
+        seen = {e["event_id"] for e in st["pending"]}
+        last = st["record"]["last"] if st["record"] else None
         for e in _sorted_events(pdfs):
-            k = _event_key(e)
-            if s is None:
-                s = start(e)
-                if s is not None:
-                    s["last"] = k
-                    changed = True
+            if e["event_id"] in seen or (last is not None and e["k"] <= last):
                 continue
-            if s.get("ended") or k <= s["last"]:
-                continue
-            d = due(s)
-            if d is not None and d[0] < k[0]:
-                close(s, d)
-                changed = True
-                if s.get("ended"):
-                    continue
-            if apply(s, e):
-                changed = True
-            s["last"] = k
-    if s is None:
-        return
-    d = due(s)
-    if d is not None and not s.get("ended") and d[0] < wm_us:
-        close(s, d)
-        changed = True
-    if changed:
-        s["version"] = s.get("version", 0) + 1
-        yield emit(key, s)
-    state.update((json.dumps(s),))
-    d = due(s)
-    if d is not None and not s.get("ended"):
-        state.setTimeoutTimestamp(max(d[0] // 1000, state.getCurrentWatermarkMs()))
+            seen.add(e["event_id"])
+            st["pending"].append(e)
+        st["pending"].sort(key=lambda e: e["k"])
+    ready = [e for e in st["pending"] if e["k"][0] < wm_us]
+    st["pending"] = [e for e in st["pending"] if e["k"][0] >= wm_us]
+    record = _fold(st["record"], ready, start, apply, due, close)
+    _fire_due(record, wm_us, False, due, close)
+    st["record"] = record
+
+    view = _fold(json.loads(json.dumps(record)), st["pending"], start, apply, due, close)
+    _fire_due(view, wm_us + lateness_us, True, due, close)
+    if view is not None:
+        text = json.dumps(view, sort_keys=True)
+        if text != st["view"]:
+            st["view"] = text
+            st["version"] += 1
+            view["version"] = st["version"]
+            yield emit(key, view)
+    state.update((json.dumps(st),))
+
+    wake = []
+    if view is not None and not view.get("ended") and due(view) is not None:
+        wake.append(-((lateness_us - due(view)[0]) // 1000) - 1)
+    if st["pending"]:
+        wake.append(st["pending"][0]["k"][0] // 1000)
+    if wake:
+        state.setTimeoutTimestamp(max(min(wake), wm_ms))
 
 
 # ---------------------------------------------------------------------------
@@ -203,9 +246,9 @@ def _order_emit(key, s):
     )
 
 
-def order_machine(key, pdfs, state: GroupState):
+def order_machine(key, pdfs, state: GroupState, lateness_us: int = 0):
     """The escrow rules for one order over one micro-batch."""
-    yield from _run_machine(key, pdfs, state, _order_start, _order_apply, _order_due, _order_close, _order_emit)
+    yield from _run_machine(key, pdfs, state, _order_start, _order_apply, _order_due, _order_close, _order_emit, lateness_us)
 
 
 # ---------------------------------------------------------------------------
@@ -308,9 +351,9 @@ def _app_emit(key, s):
     return pd.DataFrame([{"application_id": key[0], "version": s["version"], "record": json.dumps(record)}])
 
 
-def application_machine(key, pdfs, state: GroupState):
+def application_machine(key, pdfs, state: GroupState, lateness_us: int = 0):
     """The visa application rules for one application over one micro-batch."""
-    yield from _run_machine(key, pdfs, state, _app_start, _app_apply, _app_due, _app_close, _app_emit)
+    yield from _run_machine(key, pdfs, state, _app_start, _app_apply, _app_due, _app_close, _app_emit, lateness_us)
 
 
 # ---------------------------------------------------------------------------
@@ -343,15 +386,21 @@ def latest_versions(spark: SparkSession, sink: str, schema: T.StructType, key: s
 def run_live_orders(
     spark: SparkSession, source: str, sink: str, checkpoint: str,
     max_files_per_trigger: int | None = None, timeout_seconds: float | None = None,
+    allowed_lateness_seconds: int = 0,
 ) -> None:
-    """Process every unseen order event file, then stop."""
+    """Process every unseen order event file, then stop.
+
+    Events may arrive out of order by up to ``allowed_lateness_seconds``;
+    older ones are dropped by the watermark.
+    """
     events = stream_log(spark, source, schemas.ORDER_EVENT, max_files_per_trigger)
+    machine = functools.partial(order_machine, lateness_us=allowed_lateness_seconds * US)
     frame = (
-        events.withWatermark("ts", "0 seconds")
+        events.withWatermark("ts", f"{int(allowed_lateness_seconds)} seconds")
         .select("order_id", "event_id", "ts", "seq", "kind", "seller", F.col("amount").cast("string").alias("amount"),
                 "currency", "buyer", "screenshot_url", F.unix_micros("ts").alias("us"))
         .groupBy("order_id")
-        .applyInPandasWithState(order_machine, ORDER_OUTPUT, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+        .applyInPandasWithState(machine, ORDER_OUTPUT, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     )
     _run_to_sink(frame, sink, checkpoint, timeout_seconds)
 
@@ -374,16 +423,22 @@ def live_order_states(spark: SparkSession, sink: str) -> DataFrame:
 def run_live_applications(
     spark: SparkSession, source: str, sink: str, checkpoint: str,
     max_files_per_trigger: int | None = None, timeout_seconds: float | None = None,
+    allowed_lateness_seconds: int = 0,
 ) -> None:
-    """Process every unseen application event file, then stop."""
+    """Process every unseen application event file, then stop.
+
+    Events may arrive out of order by up to ``allowed_lateness_seconds``;
+    older ones are dropped by the watermark.
+    """
     events = stream_log(spark, source, schemas.APPLICATION_EVENT, max_files_per_trigger)
+    machine = functools.partial(application_machine, lateness_us=allowed_lateness_seconds * US)
     frame = (
-        events.withWatermark("ts", "0 seconds")
+        events.withWatermark("ts", f"{int(allowed_lateness_seconds)} seconds")
         .select("application_id", "event_id", "ts", "seq", "kind", "email", F.to_json("info").alias("info"),
                 F.to_json("record").alias("record"), F.to_json("documents").alias("documents"),
                 F.to_json("submission").alias("submission"), "score", "approved", F.unix_micros("ts").alias("us"))
         .groupBy("application_id")
-        .applyInPandasWithState(application_machine, APPLICATION_OUTPUT, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+        .applyInPandasWithState(machine, APPLICATION_OUTPUT, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     )
     _run_to_sink(frame, sink, checkpoint, timeout_seconds)
 
