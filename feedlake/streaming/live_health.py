@@ -2,15 +2,20 @@
 
 Traffic samples are read as a stream and checked as they arrive; only failing
 samples are joined (stream to static) to the deployed services whose 30-second
-monitoring period contains them. Per service the state remembers whether its
-failure was already emitted, and an event-time timeout drops that state once
-the watermark has passed the end of the monitoring period, so the state holds
-only services still being watched. The file sink and the state share one
-checkpoint: a restarted job emits no failure twice.
+monitoring period contains them. Per service the state remembers the earliest
+failing sample emitted; a later batch emits a new version only if an even
+earlier failing sample arrives late, so a stream in event-time order emits
+each failure once. An event-time timeout drops the state once the watermark
+has passed the end of the monitoring period plus the allowed lateness, so the
+state holds only services still being watched. The file sink and the state
+share one checkpoint: a restarted job emits no failure twice.
 """
 
 from __future__ import annotations
 
+import functools
+import json
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,12 +34,15 @@ FAILURE_OUTPUT = T.StructType(
         T.StructField("service_id", T.StringType()),
         T.StructField("failed_at", T.TimestampType()),
         T.StructField("message", T.StringType()),
+        T.StructField("version", T.LongType()),
     ]
 )
 
+FAILURE_COLUMNS = ["rollout_id", "position", "service_id", "failed_at", "message"]
+
 
-def first_failure_once(key, pdfs, state: GroupState):
-    """Emit the earliest failing sample of a service the first time one arrives."""
+def first_failure(key, pdfs, state: GroupState, lateness_us: int = 0):
+    """Emit a service's earliest failing sample when it is first seen, and again only if an earlier one arrives late."""
     if state.hasTimedOut:
         state.remove()
         return
@@ -43,34 +51,46 @@ def first_failure_once(key, pdfs, state: GroupState):
         return
     pdf = pd.concat(frames, ignore_index=True).sort_values(["us", "aspect_pos", "message"], kind="mergesort")
     first = pdf.iloc[0]
-    if not state.exists:
+    candidate = [int(first["us"]), int(first["aspect_pos"]), str(first["message"])]
+    best, version = (json.loads(state.get[0]), state.get[1]) if state.exists else (None, 0)
+    if best is None or candidate < best:
+        version += 1
         yield pd.DataFrame(
             [
                 {
                     "rollout_id": key[0],
                     "position": key[1],
                     "service_id": first["service_id"],
-                    "failed_at": pd.Timestamp(int(first["us"]), unit="us"),
-                    "message": first["message"],
+                    "failed_at": pd.Timestamp(candidate[0], unit="us"),
+                    "message": candidate[2],
+                    "version": version,
                 }
             ]
         )
-        state.update((True,))
-    state.setTimeoutTimestamp(max(int(first["watch_end_us"]) // 1000, state.getCurrentWatermarkMs()))
+        best = candidate
+    state.update((json.dumps(best), version))
+    # Keep the service until no sample of its monitoring period can still arrive.
+    end_ms = (int(first["watch_end_us"]) + lateness_us) // 1000
+    state.setTimeoutTimestamp(max(end_ms, state.getCurrentWatermarkMs()))
 
 
 def run_live_health(
     spark: SparkSession, samples_source: str, services: DataFrame, sink: str, checkpoint: str,
     max_files_per_trigger: int | None = None, timeout_seconds: float | None = None,
-    period: int = ro.MONITORING_SECONDS,
+    period: int = ro.MONITORING_SECONDS, allowed_lateness_seconds: int = 0,
 ) -> None:
-    """Check every unseen traffic sample file, emit new first failures, then stop."""
+    """Check every unseen traffic sample file, emit new first failures, then stop.
+
+    Samples may arrive out of order by up to ``allowed_lateness_seconds``;
+    older ones are dropped by the watermark.
+    """
     samples = stream_log(spark, samples_source, schemas.TRAFFIC_SAMPLE, max_files_per_trigger)
-    failing = ro.failing_samples(samples.withWatermark("ts", "0 seconds"))
+    failing = ro.failing_samples(samples.withWatermark("ts", f"{int(allowed_lateness_seconds)} seconds"))
     watched = services.select("rollout_id", "position", "service_id", "deployed_at")
     joined = failing.join(watched, ["rollout_id", "service_id"]).where(
         (F.col("ts") >= F.col("deployed_at")) & (F.col("ts") <= plus_seconds(F.col("deployed_at"), period))
     )
+    machine = functools.partial(first_failure, lateness_us=int(allowed_lateness_seconds) * 1_000_000)
     frame = (
         joined.select(
             "rollout_id", "position", "service_id", "ts", "aspect_pos", "message",
@@ -78,11 +98,18 @@ def run_live_health(
             F.unix_micros(plus_seconds(F.col("deployed_at"), period)).alias("watch_end_us"),
         )
         .groupBy("rollout_id", "position")
-        .applyInPandasWithState(first_failure_once, FAILURE_OUTPUT, "emitted boolean", "append", GroupStateTimeout.EventTimeTimeout)
+        .applyInPandasWithState(machine, FAILURE_OUTPUT, "best string, version long", "append", GroupStateTimeout.EventTimeTimeout)
     )
     _run_to_sink(frame, sink, checkpoint, timeout_seconds)
 
 
 def live_failures(spark: SparkSession, sink: str) -> DataFrame:
-    """Every failure emitted so far."""
-    return spark.read.schema(FAILURE_OUTPUT).parquet(sink)
+    """The first failure of every failing service emitted so far (its latest version)."""
+    rows = spark.read.schema(FAILURE_OUTPUT).parquet(sink)
+    others = [c for c in FAILURE_COLUMNS if c not in ("rollout_id", "position")]
+    return (
+        rows.groupBy("rollout_id", "position")
+        .agg(F.max_by(F.struct(*others), "version").alias("r"))
+        .select("rollout_id", "position", "r.*")
+        .select(*FAILURE_COLUMNS)
+    )
