@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from feedlake import schemas
 from feedlake.functions.columns import plus_seconds
 from feedlake.operators import rollouts as ro
-from feedlake.streaming.live_states import _run_to_sink, stream_log
+from feedlake.streaming.live_states import run_to_sink, stream_log
 
 FAILURE_OUTPUT = T.StructType(
     [
@@ -100,7 +100,7 @@ def run_live_health(
         .groupBy("rollout_id", "position")
         .applyInPandasWithState(machine, FAILURE_OUTPUT, "best string, version long", "append", GroupStateTimeout.EventTimeTimeout)
     )
-    _run_to_sink(frame, sink, checkpoint, timeout_seconds)
+    run_to_sink(frame, sink, checkpoint, timeout_seconds)
 
 
 def live_failures(spark: SparkSession, sink: str) -> DataFrame:

@@ -360,7 +360,8 @@ def application_machine(key, pdfs, state: GroupState, lateness_us: int = 0):
 # Jobs
 
 
-def _run_to_sink(frame: DataFrame, sink: str, checkpoint: str, timeout_seconds: float | None) -> None:
+def run_to_sink(frame: DataFrame, sink: str, checkpoint: str, timeout_seconds: float | None) -> None:
+    """Run a stream over every unseen file into a checkpointed Parquet sink, then stop."""
     query = (
         frame.writeStream.format("parquet")
         .option("path", sink)
@@ -402,7 +403,7 @@ def run_live_orders(
         .groupBy("order_id")
         .applyInPandasWithState(machine, ORDER_OUTPUT, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     )
-    _run_to_sink(frame, sink, checkpoint, timeout_seconds)
+    run_to_sink(frame, sink, checkpoint, timeout_seconds)
 
 
 def live_order_states(spark: SparkSession, sink: str) -> DataFrame:
@@ -440,7 +441,7 @@ def run_live_applications(
         .groupBy("application_id")
         .applyInPandasWithState(machine, APPLICATION_OUTPUT, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     )
-    _run_to_sink(frame, sink, checkpoint, timeout_seconds)
+    run_to_sink(frame, sink, checkpoint, timeout_seconds)
 
 
 def live_application_states(spark: SparkSession, sink: str) -> DataFrame:
