@@ -33,9 +33,9 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Let the session's Python workers import this package.
 
-    Only the streaming state functions run Python on executors. A cluster
-    deployment ships the package with ``--py-files`` or installs it on the
-    executors; a local session gets a zip of the package once.
+    The streaming state functions and the application replay run Python on
+    executors. A cluster deployment ships the package with ``--py-files`` or
+    installs it on the executors; a local session gets a zip of the package once.
     """
     sc = spark.sparkContext
     if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
