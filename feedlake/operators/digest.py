@@ -121,3 +121,42 @@ def render_digests(sub_feeds: DataFrame, keys: list[str]) -> DataFrame:
         *keys, (F.col("pos") + 1).cast("int").alias("seq"), feed_message(F.col("feed")).alias("message")
     )
     return heading.unionByName(per_feed)
+
+
+def delivery_ticks(subscribers: DataFrame, day, delta_minutes: int = 15) -> DataFrame:
+    """(subscriber, chat_id, for_date, tick): the tick of ``day`` at which each subscriber's digest is due.
+
+    Ticks run every ``delta_minutes`` from midnight, and a tick delivers to the
+    subscribers whose publish time of day falls in the minutes before it, as
+    ``due_subscribers`` decides for one tick. So each subscriber's tick follows
+    from its publish time alone, without pairing subscribers with ticks. A
+    publish time in the last minutes before midnight belongs to the next
+    midnight tick, whose window spans midnight and is empty: no delivery.
+    """
+    step = delta_minutes * 60
+    tick_s = ((F.floor(F.col("publish_at") / F.lit(step)) + 1) * F.lit(step)).cast("long")
+    midnight = F.lit(str(day)).cast("date").cast("timestamp")
+    return (
+        subscribers.where(F.col("publish_at").isNotNull())
+        .select(
+            F.col("id").alias("subscriber"),
+            F.col("telegram_chat_id").alias("chat_id"),
+            F.lit(str(day)).cast("date").alias("for_date"),
+            tick_s.alias("_tick_s"),
+        )
+        .where(F.col("_tick_s") < 86400)
+        .select("subscriber", "chat_id", "for_date", F.timestamp_seconds(F.unix_timestamp(midnight) + F.col("_tick_s")).alias("tick"))
+    )
+
+
+def delivery_stats(sub_feeds: DataFrame) -> DataFrame:
+    """Per day and tick: subscribers due, digests with feeds, nothing-to-show digests, feed messages and items sent."""
+    feeds = F.size("feeds")
+    items = F.aggregate("feeds", F.lit(0).cast("long"), lambda acc, f: acc + F.size(f["items"]))
+    return sub_feeds.groupBy(F.col("for_date").alias("day"), "tick").agg(
+        F.count(F.lit(1)).alias("subscribers"),
+        F.count(F.when(feeds > 0, True)).alias("digests_with_feeds"),
+        F.count(F.when(feeds == 0, True)).alias("nothing_to_show"),
+        F.sum(feeds).cast("long").alias("feed_messages"),
+        F.sum(items).cast("long").alias("items"),
+    )

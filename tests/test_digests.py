@@ -17,6 +17,7 @@ from oracle import assert_same
         (plan.render_digests, plan.DIGEST_MESSAGES_SQL),
         (plan.deliver_digests, plan.DUE_DIGEST_MESSAGES_SQL),
         (plan.latest_feed_on_demand, plan.ON_DEMAND_MESSAGES_SQL),
+        (plan.digest_delivery_stats, plan.DIGEST_DELIVERY_STATS_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", "sql"),
 )
@@ -51,3 +52,28 @@ def test_rerun_of_a_tick_replaces_its_outbox(spark, small_dir, tmp_path):
     first = plan.deliver_digests(spark, small_dir, root).count()
     second = plan.deliver_digests(spark, small_dir, root).count()
     assert first == second
+
+
+def test_delivery_stats_agree_with_the_delivery_at_a_tick(spark, sf_dir):
+    stats = {r.tick: r for r in plan.digest_delivery_stats(spark, sf_dir).collect()}
+    outbox = plan.deliver_digests(spark, sf_dir).collect()
+    row = stats[plan.TICK]
+    assert row.subscribers == len({m.subscriber for m in outbox if m.seq == 0})
+    assert row.nothing_to_show == sum(1 for m in outbox if m.seq == 0 and m.message.startswith("Nothing to show"))
+    assert row.feed_messages == sum(1 for m in outbox if m.seq > 0)
+
+
+def test_delivery_ticks_follow_the_publish_window(spark):
+    # Made-up subscribers at the edges of their 15-minute windows.
+    subs = spark.createDataFrame(
+        [("a", 1, "UTC", 0), ("b", 2, "UTC", 899), ("c", 3, "UTC", 900), ("d", 4, "UTC", 85499), ("e", 5, "UTC", 85500), ("f", 6, "UTC", None)],
+        "id string, telegram_chat_id long, timezone string, publish_at int",
+    )
+    ticks = {r.subscriber: r.tick for r in digest.delivery_ticks(subs, dt.date(2024, 1, 15)).collect()}
+    day = dt.datetime(2024, 1, 15)
+    assert ticks == {
+        "a": day + dt.timedelta(minutes=15),
+        "b": day + dt.timedelta(minutes=15),
+        "c": day + dt.timedelta(minutes=30),
+        "d": day + dt.timedelta(hours=23, minutes=45),
+    }
