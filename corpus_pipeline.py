@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.llm.components import broadcast_if_small
 from feedlake.llm.ngram_join import ngram_jaccard_groups
 from feedlake.llm.packing import pack_documents
 from feedlake.llm.quality_rules import apply_quality_rules
@@ -22,7 +23,7 @@ from feedlake.session import fresh_dir
 
 def _with(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """docs joined with the decisions on them, one for each doc_id; a null doc_id matches itself."""
-    decided = decisions.withColumnRenamed("doc_id", "decided_id")
+    decided = broadcast_if_small(decisions.withColumnRenamed("doc_id", "decided_id"), "decisions")
     return docs.join(decided, docs.doc_id.eqNullSafe(decided.decided_id))
 
 
@@ -36,8 +37,10 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: five-word shingles, similarity of 0.8 or more."""
     groups = ngram_jaccard_groups(docs, width=5, percent=80)
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return _with(docs, firsts).dropDuplicates(["doc_id"]).select(*docs.columns)
+    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(F.count("*").alias("times"))
+    kept = _with(docs, firsts)
+    once, repeated = kept.where("times = 1"), kept.where("times > 1").dropDuplicates(["doc_id"])
+    return once.unionByName(repeated).select(*docs.columns)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

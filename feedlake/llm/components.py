@@ -1,4 +1,4 @@
-"""Connected components of a link table, by alternating star contraction."""
+"""Connected components of a link table, and stored intermediate tables."""
 
 from __future__ import annotations
 
@@ -16,6 +16,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, name: str, rows: int = 2_000_000) -> DataFrame:
+    """The same narrow rows, stored, and marked for a broadcast join if there are at most `rows` of them.
+
+    Joined with whole texts, that saves shuffling the texts; more rows are joined by a shuffle.
+    """
+    df = written(df, name)
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every child has one parent and no parent is a child."""
     children = links.groupBy(F.col("child").alias("node")).agg(F.count("*").alias("parents"), F.lit(0).cast("long").alias("roots"))

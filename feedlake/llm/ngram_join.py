@@ -2,9 +2,10 @@
 
 The join is exact up to 64-bit hashing: every pair at or above the threshold is found.
 
-1. *Blocks.* A document's shingles are dealt by hash into blocks, so many that two similar sets
-   must agree in all shingles of at least two of them. Documents that agree in a block are
-   chained into families. Most documents share no block and go no further.
+1. *Blocks.* A document's shingles are dealt by hash into blocks, more than similar sets can
+   differ in, so that these agree in all shingles of some blocks. Each document is filed under
+   just so many of its fullest blocks that one of those is among them. Documents filed under
+   an equal block are chained into families. Most share no block and go no further.
 2. *Signature trees.* Within a family each set gets a token bitmap. Sets of similar size are
    grouped into nodes that hold the OR of their bitmaps and their range of sizes. A dual
    traversal from the root drops every pair of nodes whose largest possible overlap is below the
@@ -27,12 +28,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.components import connected_components, written
+from feedlake.llm.components import broadcast_if_small, connected_components, written
 from feedlake.llm.tokens import WordHashes, mix, shingle_set
 from feedlake.session import ship_package
 
-#: Blocks that similar sets share beyond the first, so that an empty block need not count.
-SPARE_BLOCKS = 1
+#: Blocks for each one that similar sets may differ in: with more of them, a document can leave
+#: out its emptiest ones, which say little.
+BLOCKS_PER_DIFFERENCE = 1.3
 #: Shingles that one part of a family may hold (8 bytes each).
 PART_SHINGLES = 2_000_000
 #: Families whose members are looked up by broadcast; more are joined by a shuffle.
@@ -57,17 +59,21 @@ class Threshold:
     def largest_partner(self, size: int) -> int:
         return size * 100 // self.percent
 
-    def most_different(self, size: int) -> int:
-        """Shingles in one of two similar sets but not in both, the larger of `size`."""
-        return 2 * size * (100 - self.percent) // (100 + self.percent)
+    def most_different(self, left: int, right: int) -> int:
+        """Shingles in one of two similar sets of these sizes but not in both."""
+        return (left + right) * (100 - self.percent) // (100 + self.percent)
 
     def level(self, size: int) -> int:
         """Sizes are cut into levels so wide that a partner is at most one level away."""
         return int(math.log(size) / math.log(self._ratio) + 1e-9)
 
+    def top(self, level: int) -> int:
+        """A size that no set of the level exceeds."""
+        return int(self._ratio ** (level + 1)) + 1
+
     def blocks(self, level: int) -> int:
-        top = int(self._ratio ** (level + 1)) + 1
-        return self.most_different(top) + 1 + SPARE_BLOCKS
+        top = self.top(level)
+        return math.ceil(BLOCKS_PER_DIFFERENCE * (self.most_different(top, top) + 1))
 
     @property
     def _ratio(self) -> float:
@@ -81,27 +87,30 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def block_keys(shingles: np.ndarray, threshold: Threshold) -> np.ndarray:
-    """A hash for each block of a set, at its own level of sizes and at that of its largest partner.
+    """Hashes of a set's fullest blocks, at its own level of sizes and at that of its largest partner.
 
-    Two similar sets agree in more than SPARE_BLOCKS blocks. A set gives keys for its empty
-    blocks only if it has more than SPARE_BLOCKS of them: else one of the shared ones isn't empty.
+    If a set can differ from its partners in d blocks, it gives its d + 1 fullest. Two similar
+    sets both give the fullest of the blocks in which they agree: one that left it out would
+    leave out all of these, but at most d blocks don't agree.
     """
     size = len(shingles)
-    if size == 0 or threshold.most_different(threshold.largest_partner(size)) == 0:
+    partner = threshold.largest_partner(size)
+    if size == 0 or threshold.most_different(size, partner) == 0:
         return np.empty(0, np.int64)  # only equal sets are similar
     out = []
     mixed = mix(shingles ^ np.uint64(0x5BD1E995))
-    for level in sorted({threshold.level(size), threshold.level(threshold.largest_partner(size))}):
+    for level in sorted({threshold.level(size), threshold.level(partner)}):
         count = threshold.blocks(level)
         block = (mixed % np.uint64(count)).astype(np.int64)
         order = np.argsort(block, kind="stable")
         sums = np.concatenate(([np.uint64(0)], np.cumsum(mixed[order], dtype=np.uint64)))
         ends = np.searchsorted(block[order], np.arange(count + 1))
         totals = sums[ends[1:]] - sums[ends[:-1]]
-        filled = ends[1:] > ends[:-1]
         place = np.arange(count, dtype=np.uint64) + np.uint64(level << 32)
         keys = mix(totals + mix(place))
-        out.append(keys if (~filled).sum() > SPARE_BLOCKS else keys[filled])
+        given = threshold.most_different(size, min(partner, threshold.top(level))) + 1
+        fullest = np.lexsort((keys, ends[:-1] - ends[1:]))[:given]
+        out.append(keys[fullest])
     return np.concatenate(out).view(np.int64)
 
 
@@ -300,8 +309,7 @@ def ngram_jaccard_groups(docs: DataFrame, width: int, percent: int) -> DataFrame
     families = written(connected_components(chained, "a", "b"), "families").toDF("set_id", "family")
 
     chosen = features.join(families, "set_id").groupBy("family", "set_id").agg(F.min(F.struct("doc_id", "n_shingles")).alias("row"))
-    chosen = written(chosen.select("family", "set_id", "row.*"), "family-members")
-    members = F.broadcast(chosen) if chosen.count() <= BROADCAST_MEMBERS else chosen
+    members = broadcast_if_small(chosen.select("family", "set_id", "row.*"), "family-members", BROADCAST_MEMBERS)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text is not null")
     links = written(_family_links(texts.join(members, "doc_id"), width, threshold), "similar")
 

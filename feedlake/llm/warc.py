@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm.components import written
+from feedlake.llm.components import broadcast_if_small
 from feedlake.session import ship_package
 
 CRLF = "\r\n"
@@ -44,8 +44,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     same = ["payload_digest", "payload_bytes"]
     held = F.max(F.when(F.col("payload").isNotNull(), F.col("record_key"))).alias("original")
-    repeated = written(records.groupBy(*same).agg(held, F.count("*").alias("records")).where("records > 1").drop("records"), "repeated-payloads")
-    repeated = F.broadcast(repeated) if repeated.count() <= BROADCAST_HEADERS else repeated
+    repeated = records.groupBy(*same).agg(held, F.count("*").alias("records")).where("records > 1").drop("records")
+    repeated = broadcast_if_small(repeated, "repeated-payloads", BROADCAST_HEADERS)
     named = F.col("refers_to") if "refers_to" in records.columns else F.lit(None).cast("long")
     refers_to = F.when(F.col("original").isNotNull() & ~F.col("record_key").eqNullSafe(F.col("original")), F.col("original"))
     refers_to = F.coalesce(refers_to, F.when(F.col("payload").isNull(), named))
