@@ -107,6 +107,7 @@ SEARCH_BODY = T.StructType(
         T.StructField(CORRUPT, T.StringType()),
     ]
 )
+PAGING_BODY = T.StructType([SEARCH_BODY[name] for name in ("nextPageToken", "error", CORRUPT)])
 
 
 def _latest_landing(pages: DataFrame, listing: list[str]) -> DataFrame:
@@ -201,9 +202,15 @@ def cut_news_flags(flags: DataFrame) -> DataFrame:
     marked = flags.withColumn("_rn", F.row_number().over(w)).withColumn(
         "_stopped", F.max(F.col("stops").cast("int")).over(running)
     )
-    first_stop = flags.where("stops").groupBy("pull_id", "key").agg(F.min_by("failed_page", "page").alias("failed"))
-    kept = marked.where((F.col("page") == F.col("_rn")) & (F.col("_stopped") == 0))
-    return kept.join(first_stop, ["pull_id", "key"], "left").withColumn("failed", F.coalesce("failed", F.lit(False)))
+    # A window, not a join: a pull without topics has a null key, which a join would lose.
+    failed = _first_stop_failed().over(Window.partitionBy("pull_id", "key"))
+    marked = marked.withColumn("failed", F.coalesce(failed, F.lit(False)))
+    return marked.where((F.col("page") == F.col("_rn")) & (F.col("_stopped") == 0))
+
+
+def _first_stop_failed() -> Column:
+    """Whether the first stopping page of a group is a failure; null if none stops."""
+    return F.min_by("failed_page", F.when(F.col("stops"), F.col("page")))
 
 
 def news_failures(pages: DataFrame) -> DataFrame:
@@ -213,11 +220,9 @@ def news_failures(pages: DataFrame) -> DataFrame:
 
 def news_failures_from_flags(flags: DataFrame) -> DataFrame:
     """``news_failures`` over already parsed and deduplicated page flags."""
-    first_stop = flags.where("stops").groupBy("pull_id", "key").agg(F.min_by("failed_page", "page").alias("failed"))
     return (
-        flags.select("pull_id", "key")
-        .distinct()
-        .join(first_stop, ["pull_id", "key"], "left")
+        flags.groupBy("pull_id", "key")
+        .agg(_first_stop_failed().alias("failed"))
         .groupBy("pull_id")
         .agg(F.coalesce(F.max("failed"), F.lit(False)).alias("failed"))
     )
@@ -337,20 +342,24 @@ def parse_video_pages(pages: DataFrame) -> DataFrame:
 
 
 def with_listing_body(pages: DataFrame) -> DataFrame:
-    """Pages with ``listing_body``, the body parsed as a search listing (once, if not done yet).
+    """Pages with ``listing_body``, the body of search pages parsed (once, if not done yet).
 
-    Paging flags of both listing kinds and search videos read this one parse,
-    so a job that persists the result parses each body once for all of them.
+    Paging flags and search videos read this one parse, so a job that persists
+    the result parses each body once for both.
     """
     if "listing_body" in pages.columns:
         return pages
-    return pages.withColumn("listing_body", F.from_json("body", SEARCH_BODY, JSON_OPTIONS))
+    searched = F.when(F.col("kind") == "search", F.col("body"))
+    return pages.withColumn("listing_body", F.from_json(searched, SEARCH_BODY, JSON_OPTIONS))
 
 
 def token_page_flags(pages: DataFrame) -> DataFrame:
     """Per landed subscription or search page: next token, error reason, and whether it is readable."""
     listed = pages.where(F.col("kind").isin("subscriptions", "search"))
-    with_body = with_listing_body(listed).withColumn("b", F.col("listing_body"))
+    # The items of the two kinds differ in form (a subscription's id is a text), but not what paging needs.
+    subscribed = F.from_json(F.when(F.col("kind") == "subscriptions", F.col("body")), PAGING_BODY, JSON_OPTIONS)
+    searched = F.struct(*(F.col(f"listing_body.{name}").alias(name) for name in PAGING_BODY.fieldNames()))
+    with_body = with_listing_body(listed).withColumn("b", F.when(F.col("kind") == "search", searched).otherwise(subscribed))
     invalid = F.col(f"b.{CORRUPT}").isNotNull()
     return with_body.select(
         "landing_id",
@@ -433,7 +442,7 @@ def pull_lower_bounds(pages: DataFrame, states: DataFrame) -> DataFrame:
 
 def channel_videos(pages: DataFrame, states: DataFrame, k: int = 5) -> DataFrame:
     """Videos of each pull's top channels published at or after the pull's lower bound."""
-    top = top_channels(pages, k).select("pull_id", "channel_id")
+    top = top_channels(pages, k).select("pull_id", "channel_id").distinct()
     kept = cut_token_pages(pages.where(F.col("kind") == "search")).select("landing_id")
     videos = parse_video_pages(pages).where(F.col("video_id").isNotNull()).join(kept, "landing_id", "left_semi")
     bounds = pull_lower_bounds(pages, states).select("pull_id", "min_date")

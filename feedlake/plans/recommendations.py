@@ -230,17 +230,13 @@ def lake_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A lake of small files rewritten into larger ones at a fresh location; rows unchanged."""
-    small = fresh_dir(spark, "lake-small")
-    write_lake(lake(spark, data_dir), small, max_records_per_file=100)
-    return compact_lake(spark, small, fresh_dir(spark, "lake-compacted"))
+    """The stored lake rewritten into large files at a fresh location; rows unchanged."""
+    return compact_lake(spark, table_path(data_dir, "content_item"), fresh_dir(spark, "lake-compacted"))
 
 
 def lake_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake as pullers land it (at most 100 rows per file), measured per partition."""
-    small = fresh_dir(spark, "lake-landed")
-    write_lake(lake(spark, data_dir), small, max_records_per_file=100)
-    return lake_stats(spark, small)
+    """Rows, files and bytes of each partition of the stored lake."""
+    return lake_stats(spark, table_path(data_dir, "content_item"))
 
 
 def run_store(spark: SparkSession, data_dir: str, date=DAY, run_id: str = RUN_ID) -> RecommendationStore:
@@ -255,6 +251,7 @@ def run_store(spark: SparkSession, data_dir: str, date=DAY, run_id: str = RUN_ID
         checkpoint=f"{root}/checkpoint",
         date=date,
         run_id=run_id,
+        timeout_seconds=None,
     )
 
 

@@ -3,21 +3,23 @@
 Unseen lake files are read as a stream. Each micro-batch picks five items per
 integration for the job's date, creates or reuses the owners' headers, appends
 the items and writes a per-integration JSON report. Every write of a batch goes
-to a folder keyed by the batch id and is an overwrite, so a retried batch
-replaces its own output and adds nothing.
+to a folder keyed by the stream's id, which its checkpoint keeps, and the batch
+id. It is an overwrite, so a retried batch replaces its own output and adds
+nothing, while several checkpoints can share one store.
 
-Layout below ``store`` (one store per checkpoint)::
+Layout below ``store``::
 
-    headers/batch=N/   header rows created by batch N
-    items/batch=N/     item rows stored by batch N
-    counts/batch=N/    input rows and recommendations of batch N
-    reports/<run_id>/batch=N/*.json
+    headers/stream=S/batch=N/   header rows created by batch N of stream S
+    items/stream=S/batch=N/     item rows stored by it
+    counts/stream=S/batch=N/    its input rows and recommendations
+    reports/<run_id>/stream=S/batch=N/*.json
 """
 
 from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import threading
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +32,9 @@ from feedlake.sources.lake import read_lake
 from feedlake.sources.reports import read_run_report, write_run_report
 from feedlake.sources.tables import read_or_empty
 
-BATCHED_HEADER = T.StructType(schemas.HEADER.fields + [T.StructField("batch", T.LongType())])
-BATCHED_ITEM = T.StructType(schemas.ITEM.fields + [T.StructField("batch", T.LongType())])
+BATCH_KEY = [T.StructField("stream", T.StringType()), T.StructField("batch", T.LongType())]
+BATCHED_HEADER = T.StructType(schemas.HEADER.fields + BATCH_KEY)
+BATCHED_ITEM = T.StructType(schemas.ITEM.fields + BATCH_KEY)
 BATCH_COUNTS = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
@@ -43,9 +46,13 @@ BATCH_COUNTS = T.StructType(
 
 @dataclasses.dataclass(frozen=True)
 class RecommendationStore:
-    """Paths of the stored headers, items, batch counts and run reports."""
+    """Paths of the stored headers, items, batch counts and run reports.
+
+    ``finished`` tells whether the run that returned the store processed every file.
+    """
 
     root: str
+    finished: bool = True
 
     @property
     def headers_path(self) -> str:
@@ -84,6 +91,7 @@ class RecommendationStore:
 def process_batch(
     batch: DataFrame,
     batch_id: int,
+    stream_id: str,
     store: RecommendationStore,
     integrations: DataFrame,
     subscribers: DataFrame,
@@ -97,7 +105,8 @@ def process_batch(
     seen = Observation(f"input_{batch_id}")
     picked = Observation(f"picks_{batch_id}")
     observed = batch.observe(seen, F.count(F.lit(1)).alias("rows"))
-    picks_path = f"{store.root}/picks/batch={batch_id}"
+    part = f"stream={stream_id}/batch={batch_id}"
+    picks_path = f"{store.root}/picks/{part}"
     rec.recommend(observed, date, k).observe(picked, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
         picks_path
     )
@@ -106,20 +115,21 @@ def process_batch(
     picks = spark.read.parquet(picks_path)
 
     owned = st.with_owner(picks, integrations, subscribers)
-    earlier = store.headers(spark).where(F.col("batch") < batch_id)
+    of_date = store.headers(spark).where(F.col("for_date") == F.lit(date).cast("date"))
+    earlier = of_date.where((F.col("stream") != stream_id) | (F.col("batch") < batch_id))
     created = st.new_headers(earlier, owned)
-    created.write.mode("overwrite").parquet(f"{store.headers_path}/batch={batch_id}")
-    headers = store.headers(spark).where(F.col("batch") <= batch_id)
+    created.write.mode("overwrite").parquet(f"{store.headers_path}/{part}")
+    headers = earlier.select(*schemas.HEADER.fieldNames()).unionByName(spark.read.schema(schemas.HEADER).parquet(f"{store.headers_path}/{part}"))
     items = st.append_items(owned, headers)
-    items.write.mode("overwrite").parquet(f"{store.items_path}/batch={batch_id}")
+    items.write.mode("overwrite").parquet(f"{store.items_path}/{part}")
 
-    stored = spark.read.parquet(f"{store.items_path}/batch={batch_id}").join(
+    stored = spark.read.parquet(f"{store.items_path}/{part}").join(
         headers.select(F.col("id").alias("recommendation"), "integration"), "recommendation"
     )
-    write_run_report(st.processing_results(picks, stored, date), store.reports_path, run_id, batch_id)
+    write_run_report(st.processing_results(picks, stored, date), store.reports_path, run_id, part)
     spark.createDataFrame([(int(batch_id), int(input_rows), int(recommendations))], BATCH_COUNTS).coalesce(1).write.mode(
         "overwrite"
-    ).parquet(f"{store.counts_path}/batch={batch_id}")
+    ).parquet(f"{store.counts_path}/{part}")
 
 
 def run_incremental(
@@ -131,24 +141,34 @@ def run_incremental(
     checkpoint: str,
     date: dt.date | str,
     run_id: str,
-    timeout_seconds: float = 300.0,
+    timeout_seconds: float | None = 300.0,
     k: int = 5,
     max_files_per_trigger: int | None = None,
 ) -> RecommendationStore:
-    """Process every unseen lake file, then stop; stop early when the time limit is reached."""
+    """Process every unseen lake file, then stop; stop early when the time limit is reached.
+
+    Without a limit the run always finishes. The returned store's ``finished`` is false if
+    files are left, which a next run with the same checkpoint takes up.
+    """
     store = RecommendationStore(store_root.rstrip("/"))
     stream = read_lake(spark, lake_path, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    started, stream_id = threading.Event(), []
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        started.wait()
+        process_batch(batch, batch_id, stream_id[0], store, integrations, subscribers, date, run_id, k)
+
     query = (
-        stream.writeStream.foreachBatch(
-            lambda batch, batch_id: process_batch(batch, batch_id, store, integrations, subscribers, date, run_id, k)
-        )
+        stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    finished = query.awaitTermination(timeout_seconds)
+    stream_id.append(str(query.id))
+    started.set()
+    finished = query.awaitTermination(timeout_seconds) is not False
     if not finished:
         query.stop()
     if query.exception() is not None:
         raise query.exception()
-    return store
+    return dataclasses.replace(store, finished=finished)
