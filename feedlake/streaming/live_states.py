@@ -40,6 +40,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedlake import schemas
 from feedlake.operators import lifecycles as lc
+from feedlake.operators.application_fold import COMPLETE, SCORED
 from feedlake.operators.lifecycles import APPLICATION_COLUMNS
 from feedlake.session import ship_package
 
@@ -203,8 +204,7 @@ def _order_start(e):
 def _order_apply(s, e) -> bool:
     kind = e["kind"]
     if kind == "accept":
-        s["buyer"] = _plain(e["buyer"])
-        s["status"] = "Accepted"
+        s.update(buyer=_plain(e["buyer"]), status="Accepted", shot=None)
         if s["await"] == "accept":
             s.update(status="FoundsHeld", deadline=int(e["us"]) + lc.BUYER_WAIT * US)
             s["await"] = "buyer"
@@ -224,7 +224,10 @@ def _order_due(s):
 
 
 def _order_close(s, d):
-    s["status"] = "Stuck" if d[1] == "seller" else "Cancelled"
+    if d[1] != "seller":
+        s["status"] = "Cancelled"
+    elif s["status"] == "ConfirmedByBuyer":
+        s["status"] = "Stuck"
     s.update(deadline=None, ended=True)
 
 
@@ -295,12 +298,13 @@ def _app_start(e):
         "step": 0, "email": _plain(e["email"]), "info": None, "travel_history": None, "documents": None,
         "paid": None, "submission": None, "score": None, "approved": None, "cancelled": False,
         "cancel_reason": None, "modified_us": us, "ended": False,
-        "email_deadline": us + lc.EMAIL_WAIT * US, "confirmed_us": None, "reached6": False,
+        "email_deadline": us + lc.EMAIL_WAIT * US, "confirmed_us": None, "progress": 0,
     }
 
 
 def _app_apply(s, e) -> bool:
     kind, step, us = e["kind"], s["step"], int(e["us"])
+    complete = s["progress"] >= COMPLETE
     if kind == "confirm_email":
         s["step"] = 1
         if s["confirmed_us"] is None:
@@ -316,20 +320,26 @@ def _app_apply(s, e) -> bool:
     elif kind == "service_fee_paid" and step == 4:
         s.update(paid=True, step=5)
     elif kind == "add_submission_data" and step == 5:
-        s.update(submission=_json_cell(e["submission"]), step=6, reached6=True)
+        s.update(submission=_json_cell(e["submission"]), step=6)
     elif kind == "add_score" and step == 6:
         score = _plain(e["score"])
         s.update(score=None if score is None else int(score), step=7)
-        if score is None or score < lc.PASS_SCORE:
-            s.update(approved=False, step=8, ended=True)
+        if s["progress"] == COMPLETE:
+            s["progress"] = SCORED
+            if score is None or score < lc.PASS_SCORE:
+                s.update(approved=False, step=8, ended=True)
     elif kind == "final_decision" and step == 7:
         s.update(approved=_plain(e["approved"]), step=8)
     elif kind == "delivered" and step == 8:
-        s.update(step=9, ended=True)
+        s.update(step=9, ended=complete)
     elif kind == "cancel":
         s.update(cancelled=True, cancel_reason=lc.USER_CANCELLED, step=9, ended=True)
     else:
         return False
+    if s["progress"] == 0:
+        s["progress"] = int(kind == "confirm_email")
+    elif not complete and s["step"] == s["progress"] + 1:
+        s["progress"] += 1
     s["modified_us"] = us
     return True
 
@@ -337,7 +347,7 @@ def _app_apply(s, e) -> bool:
 def _app_due(s):
     if s["confirmed_us"] is None:
         return (s["email_deadline"], lc.EMAIL_NOT_CONFIRMED)
-    if not s["reached6"]:
+    if s["progress"] < COMPLETE:
         return (s["confirmed_us"] + lc.FORM_WAIT * US, lc.FORM_TIMEOUT)
     return None
 

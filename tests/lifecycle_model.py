@@ -43,16 +43,15 @@ def order_model(rows, as_of):
                 continue
             if not started:
                 continue
-            if st["status"] in ("Cancelled", "Stuck", "Completed"):
-                break
             if st["deadline"] is not None and st["deadline"] < e["ts"]:
                 _fire(st, ledger)
-                if st["status"] in ("Cancelled", "Stuck", "Completed"):
-                    break
+            if st["deadline"] is None:
+                break
             k = e["kind"]
             if k == "accept":
                 st["buyer"] = e["buyer"]
                 st["status"] = "Accepted"
+                st["shot"] = None
                 if st["await"] == "accept":
                     st["status"] = "FoundsHeld"
                     ledger.append(("hold", e["ts"]))
@@ -67,7 +66,7 @@ def order_model(rows, as_of):
                 st["status"] = "Completed"
                 ledger.append(("transfer", e["ts"]))
                 st["deadline"] = None
-        if st["status"] not in ("Cancelled", "Stuck", "Completed") and st["deadline"] is not None and st["deadline"] <= as_of:
+        if st["deadline"] is not None and st["deadline"] <= as_of:
             _fire(st, ledger)
         if st["status"] in ("Created", "Cancelled"):
             st["buyer"] = None
@@ -93,7 +92,8 @@ def _fire(st, ledger):
         st["status"] = "Cancelled"
         ledger.append(("release", st["deadline"]))
     elif st["await"] == "seller":
-        st["status"] = "Stuck"
+        if st["status"] == "ConfirmedByBuyer":
+            st["status"] = "Stuck"
         ledger.append(("release", st["deadline"]))
     st["deadline"] = None
 
@@ -111,7 +111,7 @@ def application_model(rows, as_of):
             "documents": None, "paid": None, "submission": None, "score": None, "approved": None,
             "cancelled": False, "cancel_reason": None, "modified_at": s["ts"], "ended": False,
         }
-        state = {"confirmed_at": None, "reached6": False}
+        state = {"confirmed_at": None, "left": [2, 3, 4, 5, 6], "scored": False}
         email_deadline = s["ts"] + 60 * SEC
 
         def timers_until(t, inclusive):
@@ -119,7 +119,7 @@ def application_model(rows, as_of):
             due = []
             if state["confirmed_at"] is None:
                 due.append((email_deadline, "Email not confirmed"))
-            elif not state["reached6"]:
+            elif state["left"]:
                 due.append((state["confirmed_at"] + 900 * SEC, "Form timeout"))
             for when, reason in due:
                 if when < t or (inclusive and when <= t):
@@ -155,21 +155,23 @@ def application_model(rows, as_of):
                 rec.update(paid=True, step=5)
             elif k == "add_submission_data" and step == 5:
                 rec.update(submission=e["submission"], step=6)
-                state["reached6"] = True
             elif k == "add_score" and step == 6:
                 rec.update(score=e["score"], step=7)
-                if e["score"] is None or e["score"] < 75:
+                first, state["scored"] = not state["left"] and not state["scored"], not state["left"]
+                if first and (e["score"] is None or e["score"] < 75):
                     rec.update(approved=False, step=8, ended=True)
             elif k == "final_decision" and step == 7:
                 rec.update(approved=e["approved"], step=8)
             elif k == "delivered" and step == 8:
-                rec.update(step=9, ended=True)
+                rec.update(step=9, ended=not state["left"])
             elif k == "cancel":
                 rec.update(cancelled=True, cancel_reason="User cancelled", step=9, ended=True)
             else:
                 applied = False
             if applied:
                 rec["modified_at"] = e["ts"]
+                if state["confirmed_at"] is not None and state["left"][:1] == [rec["step"]]:
+                    state["left"].pop(0)
         if not rec["ended"]:
             timers_until(as_of, inclusive=True)
         out[aid] = rec
