@@ -8,12 +8,14 @@ integration id and type, never provider tokens.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlake.functions.columns import json_type
-from feedlake.schemas import FEED, FEED_ITEM
+from feedlake.operators.catalog import has_settings
+from feedlake.operators.recommend import top_items
+from feedlake.schemas import FEED, FEED_ITEM, LAKE_COLUMNS
 
 # Provider labels of the feed message heading; each ends in U+FE0F.
 KIND_YOUTUBE = "Youtube ▶️"
@@ -149,6 +151,39 @@ def delivery_ticks(subscribers: DataFrame, day, delta_minutes: int = 15) -> Data
     )
 
 
+def replay_deliveries(
+    items: DataFrame, pulls: DataFrame, integrations: DataFrame, subscribers: DataFrame, k: int = 5, delta_minutes: int = 15
+) -> DataFrame:
+    """Every item sent to a subscriber, given what had been pulled by their publish time.
+
+    ``items`` are lake rows with their pull_id, ``pulls`` tell when each pull had landed
+    (``landed_at``). At each tick the rows landed since the previous one, if pulled that day, add
+    their ``k`` picks per integration to the day's feed; then the subscribers due are sent it. So
+    a feed holds at most ``k`` items per tick of its day, and what lands after a subscriber's tick
+    is never sent.
+    """
+    step = delta_minutes * 60
+    tick = F.timestamp_seconds((F.floor(F.unix_timestamp("landed_at") / F.lit(step)) + 1) * F.lit(step))
+    batches = pulls.select("pull_id", tick.alias("tick"), F.to_date(tick).alias("day"))
+    fresh = items.join(batches, "pull_id").where(F.col("pulled_date") == F.col("day")).select(*LAKE_COLUMNS, "tick")
+    picks = top_items(fresh, k, within=("pulled_date", "integration", "tick"))
+    feed = Window.partitionBy("pulled_date", "integration").orderBy("tick", "rank")
+    placed = picks.withColumn("position", F.row_number().over(feed).cast("int"))
+
+    due_s = (F.floor(F.col("publish_at") / F.lit(step)) + 1) * F.lit(step)
+    # Publish times in the last minutes before midnight are never due, as in delivery_ticks.
+    due = has_settings(subscribers).select(F.col("id").alias("subscriber"), due_s.alias("due_s")).where("due_s < 86400")
+    readers = integrations.select(F.col("id").alias("integration"), "subscriber").join(due, "subscriber")
+    sent_at = F.timestamp_seconds(F.unix_timestamp(F.col("pulled_date").cast("timestamp")) + F.col("due_s"))
+    return (
+        placed.join(readers, "integration")
+        .withColumn("sent_at", sent_at)
+        .where(F.col("tick") <= F.col("sent_at"))
+        .withColumn("description", F.coalesce("description", F.lit("")))
+        .select("sent_at", "subscriber", "integration", "position", "topic", "title", "description", "url", "content_type")
+    )
+
+
 def delivery_stats(sub_feeds: DataFrame) -> DataFrame:
     """Per day and tick: subscribers due, digests with feeds, nothing-to-show digests, feed messages and items sent."""
     feeds = F.size("feeds")

@@ -442,10 +442,14 @@ def pull_lower_bounds(pages: DataFrame, states: DataFrame) -> DataFrame:
 
 def channel_videos(pages: DataFrame, states: DataFrame, k: int = 5) -> DataFrame:
     """Videos of each pull's top channels published at or after the pull's lower bound."""
+    return videos_since(pages, pull_lower_bounds(pages, states).select("pull_id", "min_date"), k)
+
+
+def videos_since(pages: DataFrame, bounds: DataFrame, k: int = 5) -> DataFrame:
+    """``channel_videos`` of the pulls in ``bounds`` (pull_id, min_date)."""
     top = top_channels(pages, k).select("pull_id", "channel_id").distinct()
     kept = cut_token_pages(pages.where(F.col("kind") == "search")).select("landing_id")
     videos = parse_video_pages(pages).where(F.col("video_id").isNotNull()).join(kept, "landing_id", "left_semi")
-    bounds = pull_lower_bounds(pages, states).select("pull_id", "min_date")
     return (
         videos.join(top, ["pull_id", "channel_id"], "inner")
         .join(bounds, "pull_id", "inner")
@@ -454,8 +458,10 @@ def channel_videos(pages: DataFrame, states: DataFrame, k: int = 5) -> DataFrame
     )
 
 
-def video_rows(videos: DataFrame, pulled_date: Column, base_url: str = WATCH_URL) -> DataFrame:
+def video_rows(videos: DataFrame, pulled_date: Column, base_url: str = WATCH_URL, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Lake rows from videos; ``keep`` names columns carried along."""
     return videos.select(
+        *keep,
         pulled_date.alias("pulled_date"),
         "integration",
         F.lit(None).cast("string").alias("topic"),

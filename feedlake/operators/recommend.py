@@ -44,13 +44,15 @@ def pick_order(newest_first: bool = False) -> list[Column]:
     ]
 
 
-def top_items(items: DataFrame, k: int = 5, newest_first: bool = False) -> DataFrame:
-    """Ranks 1..k of distinct items per (pulled_date, integration)."""
-    w = Window.partitionBy("pulled_date", "integration").orderBy(*pick_order(newest_first))
+def top_items(
+    items: DataFrame, k: int = 5, newest_first: bool = False, within: tuple[str, ...] = ("pulled_date", "integration")
+) -> DataFrame:
+    """Ranks 1..k of distinct items per (pulled_date, integration), or per the columns ``within``."""
+    w = Window.partitionBy(*within).orderBy(*pick_order(newest_first))
     ranked = items.withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= k)
     # Rows sharing a rank are exact repeats; keep one. The window's partitioning
     # already clusters by the key, so this adds no exchange.
-    return ranked.dropDuplicates(["pulled_date", "integration", "rank"])
+    return ranked.dropDuplicates([*within, "rank"])
 
 
 def recommend(items: DataFrame, date: dt.date | str, k: int = 5, newest_first: bool = False) -> DataFrame:

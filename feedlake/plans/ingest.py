@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.operators import ingest as ing
-from feedlake.operators import pulls
+from feedlake.operators import pulls, scheduled_pulls
 from feedlake.operators.catalog import cursors
-from feedlake.schemas import PULLER_STATE
+from feedlake.schemas import LAKE_COLUMNS, PULLER_STATE
 from feedlake.session import fresh_dir
 from feedlake.sources.lake import read_lake, write_lake
 from feedlake.sources.tables import read_table
@@ -120,6 +120,18 @@ def ingest_video_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lake(spark, f"{root}/lake")
 
 
+def pull_store(spark: SparkSession, data_dir: str) -> str:
+    """The root of a fresh pull store that has handled all landed pages."""
+    root = fresh_dir(spark, "pulls")
+    scheduled_pulls.run_pulls(spark, _pages(spark, data_dir), read_table(spark, data_dir, "puller_state"), root)
+    return root
+
+
+def run_scheduled_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake after the pull job has handled all landed pages."""
+    return scheduled_pulls.stored_items(spark, pull_store(spark, data_dir)).select(*LAKE_COLUMNS)
+
+
 def pull_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lake rows per pull over all its topics, channels and pages, with its failure flag."""
     return _pull_report(spark, data_dir).select("pull_id", "integration", "kind", "processed", "failed")

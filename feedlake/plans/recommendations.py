@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.operators import coverage
 from feedlake.operators import recommend as rec
 from feedlake.operators import store as st
 from feedlake.session import fresh_dir
@@ -214,6 +215,28 @@ def recommendation_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.recommend_all_dates(lake(spark, data_dir))
 
 
+# What the lake and the daily picks hold for each topic.
+TOPIC_COVERAGE_SQL = f"""
+WITH held AS (
+  SELECT topic, count(*) AS items, count(DISTINCT pulled_date) AS pull_days, max(published_at) AS last_published
+  FROM (SELECT DISTINCT * FROM content_item) GROUP BY topic
+), picks AS (
+  SELECT topic, count(*) AS picked, max(for_date) AS last_picked FROM ({EVERY_DAY_PICKS_SQL})
+  WHERE integration IN (SELECT id FROM feed_integration) GROUP BY topic
+)
+SELECT t.id AS topic_id, t.owner, coalesce(items, 0) AS items, coalesce(pull_days, 0) AS pull_days, last_published,
+       coalesce(picked, 0) AS picked, last_picked
+FROM feed_topic t LEFT JOIN held ON held.topic = t.id LEFT JOIN picks ON picks.topic = t.id
+"""
+
+
+def topic_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per followed topic, what the lake holds and how often a daily pick took it."""
+    return coverage.topic_coverage(
+        read_table(spark, data_dir, "feed_topic"), lake(spark, data_dir), read_table(spark, data_dir, "feed_integration")
+    )
+
+
 def lake_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake as stored, with typed partition columns; nothing filtered or deduplicated."""
     return lake(spark, data_dir)

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 from feedlake import schemas
+from feedlake.session import fresh_dir
 
 
 def table_path(base: str, name: str) -> str:
@@ -28,6 +29,13 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType, fmt: str =
         raise
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, written once below the shared working folder, so that later steps don't recompute them."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Write a new version of a table into a folder that nobody reads yet."""
     df.write.mode("errorifexists").parquet(path)

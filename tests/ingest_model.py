@@ -140,9 +140,8 @@ def starts(ps):
     return s
 
 
-def channel_videos(ps, sf_dir):
+def channel_videos(ps, sf_dir, bounds=None):
     top = {(r[0], r[3]) for r in top_channels(ps)}
-    tops = top_channels(ps)
     kept, _ = cut_tokens(ps)
     kept_ids = {r[4] for r in kept}
     cur = cursors(sf_dir)
@@ -152,16 +151,14 @@ def channel_videos(ps, sf_dir):
     for p in ps:
         if p["kind"] != "search" or p["landing_id"] not in kept_ids:
             continue
-        listings = sum(1 for r in tops if r[0] == p["pull_id"] and r[3] == p["key"])
         if (p["pull_id"], p["key"]) not in top:
             continue
-        bound = cur.get(integ[p["pull_id"]]) or dt.datetime.combine(st[p["pull_id"]].date() - dt.timedelta(days=1), dt.time())
+        bound = (bounds or {}).get(p["pull_id"]) or cur.get(integ[p["pull_id"]]) or dt.datetime.combine(st[p["pull_id"]].date() - dt.timedelta(days=1), dt.time())
         for it in p["json"].get("items") or []:
             sn = it["snippet"]
             pub = utc(sn.get("publishedAt"))
             if pub is not None and pub >= bound:
-                for _ in range(listings):
-                    out.append((p["pull_id"], p["integration"], p["key"], it["id"]["videoId"], sn.get("title"), sn.get("description"), pub))
+                out.append((p["pull_id"], p["integration"], p["key"], it["id"]["videoId"], sn.get("title"), sn.get("description"), pub))
     return out
 
 
