@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from feedlake.functions.columns import local_ts, utc_ts
 from feedlake.operators.catalog import cursors
+from feedlake.sources.tables import stored
 
 WATCH_URL = "https://www.youtube.com/watch?v="
 
@@ -213,13 +214,8 @@ def _first_stop_failed() -> Column:
     return F.min_by("failed_page", F.when(F.col("stops"), F.col("page")))
 
 
-def news_failures(pages: DataFrame) -> DataFrame:
-    """(pull_id, failed): whether any topic of a news pull met a failing page."""
-    return news_failures_from_flags(latest_news_flags(pages))
-
-
 def news_failures_from_flags(flags: DataFrame) -> DataFrame:
-    """``news_failures`` over already parsed and deduplicated page flags."""
+    """(pull_id, failed): whether any topic of a news pull met a failing page."""
     return (
         flags.groupBy("pull_id", "key")
         .agg(_first_stop_failed().alias("failed"))
@@ -492,41 +488,41 @@ def merge_content_sources(articles: DataFrame, videos: DataFrame) -> DataFrame:
     return articles.unionByName(videos)
 
 
-def pull_totals(pages: DataFrame, states: DataFrame) -> DataFrame:
-    """Per pull: integration, kind, lake rows yielded (repeats counted, 0 if none) and failure."""
-    starts = pull_starts(pages)
-    kinds = pages.groupBy("pull_id").agg(F.max((F.col("kind") == "news").cast("int")).alias("_news"))
-    counts_news = _rows_per_pull_news(pages)
-    counts_video = _rows_per_pull_video(pages, states)
-    failures = news_failures(pages).unionByName(listing_outcomes(pages).select("pull_id", "failed"))
-    failed = failures.groupBy("pull_id").agg(F.max("failed").alias("failed"))
-    out = (
-        starts.join(kinds, "pull_id")
-        .join(counts_news, "pull_id", "left")
-        .join(counts_video, "pull_id", "left")
-        .join(failed, "pull_id", "left")
+def parse_once(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """News page flags with their parsed bodies, and listing pages with theirs, stored for several readers.
+
+    Only subscription pages keep their text, which is read again for their channels.
+    """
+    listings = with_listing_body(pages.where(F.col("kind").isin("subscriptions", "search")))
+    listings = listings.withColumn("body", F.when(F.col("kind") == "subscriptions", F.col("body")))
+    return stored(latest_news_flags(pages), "news-pages"), stored(listings, "listings")
+
+
+def pull_outcomes(pages: DataFrame, news_flags: DataFrame, listed: DataFrame) -> DataFrame:
+    """Per pull: integration, kind, first and last fetch, and whether a listing failed or was cut by quota."""
+    spans = pages.groupBy("pull_id").agg(
+        F.max("integration").alias("integration"),
+        F.when(F.max(F.col("kind") == "news"), "news").otherwise("video").alias("kind"),
+        F.min("fetched_at").alias("started_at"),
+        F.max("fetched_at").alias("landed_at"),
     )
-    is_news = F.col("_news") == 1
-    return out.select(
-        "pull_id",
-        "integration",
-        F.when(is_news, F.lit("news")).otherwise(F.lit("video")).alias("kind"),
-        F.coalesce(F.when(is_news, F.col("news_rows")).otherwise(F.col("video_rows")), F.lit(0)).cast("long").alias("processed"),
-        F.coalesce(F.col("failed"), F.lit(False)).alias("failed"),
-        "started_at",
+    news = news_failures_from_flags(news_flags).withColumn("truncated", F.lit(False))
+    listings = news.unionByName(listing_outcomes(listed)).groupBy("pull_id").agg(
+        F.max("failed").alias("failed"), F.max("truncated").alias("truncated")
     )
+    return spans.join(listings, "pull_id", "left").fillna(False, ["failed", "truncated"])
 
 
-def _rows_per_pull_news(pages: DataFrame) -> DataFrame:
-    kept = cut_news_pages(pages.where(F.col("key").isNotNull()))
-    arts = kept.select("pull_id", F.explode("b.articles").alias("a")).where(
-        F.col("a.title").isNotNull() & local_ts(F.col("a.publishedAt")).isNotNull()
+def pull_totals(pages: DataFrame, states: DataFrame) -> DataFrame:
+    """Per pull: integration, kind, lake rows yielded (repeats counted, 0 if none) and failure."""
+    news_flags, listed = parse_once(pages)
+    outcomes = pull_outcomes(pages, news_flags, listed)
+    rows = news_rows_by_pull(news_flags, outcomes).select("pull_id", F.lit("news").alias("kind"))
+    rows = rows.unionByName(channel_videos(listed, states).select("pull_id", F.lit("video").alias("kind")))
+    counts = rows.groupBy("pull_id", "kind").agg(F.count(F.lit(1)).alias("processed"))
+    return outcomes.join(counts, ["pull_id", "kind"], "left").fillna(0, ["processed"]).select(
+        "pull_id", "integration", "kind", "processed", "failed", "started_at"
     )
-    return arts.groupBy("pull_id").agg(F.count(F.lit(1)).alias("news_rows"))
-
-
-def _rows_per_pull_video(pages: DataFrame, states: DataFrame) -> DataFrame:
-    return channel_videos(pages, states).groupBy("pull_id").agg(F.count(F.lit(1)).alias("video_rows"))
 
 
 def integration_pull_health(report: DataFrame) -> DataFrame:

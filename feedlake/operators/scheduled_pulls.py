@@ -77,21 +77,6 @@ def _last_commit(spark: SparkSession, root: str) -> T.Row | None:
     return read_or_empty(spark, f"{root}/commits", COMMITS).orderBy(F.desc("run")).first()
 
 
-def pull_outcomes(pages: DataFrame, news_flags: DataFrame, listed: DataFrame) -> DataFrame:
-    """Per pull: integration, kind, first and last fetch, and whether a listing failed or was cut by quota."""
-    spans = pages.groupBy("pull_id").agg(
-        F.max("integration").alias("integration"),
-        F.when(F.max(F.col("kind") == "news"), "news").otherwise("video").alias("kind"),
-        F.min("fetched_at").alias("started_at"),
-        F.max("fetched_at").alias("landed_at"),
-    )
-    news = ing.news_failures_from_flags(news_flags).withColumn("truncated", F.lit(False))
-    listings = news.unionByName(ing.listing_outcomes(listed)).groupBy("pull_id").agg(
-        F.max("failed").alias("failed"), F.max("truncated").alias("truncated")
-    )
-    return spans.join(listings, "pull_id", "left").fillna(False, ["failed", "truncated"])
-
-
 def video_bounds(outcomes: DataFrame, states: DataFrame) -> DataFrame:
     """(pull_id, min_date) of video pulls that did not fail: their integration's cursor when they started.
 
@@ -132,11 +117,8 @@ def run_pulls(spark: SparkSession, pages: DataFrame, first_cursors: DataFrame, r
     states = current_cursors(spark, root, first_cursors)
     attempt = F.lit(f"run-{uuid.uuid4().hex}").alias("attempt")
 
-    # Each body is parsed once; only subscription pages are read again, for their channels.
-    news_flags = stored(ing.latest_news_flags(pages), "news-pages")
-    listings = ing.with_listing_body(pages.where(F.col("kind").isin("subscriptions", "search")))
-    listed = stored(listings.withColumn("body", F.when(F.col("kind") == "subscriptions", F.col("body"))), "listings")
-    outcomes = stored(pull_outcomes(pages, news_flags, listed), "pull-outcomes")
+    news_flags, listed = ing.parse_once(pages)
+    outcomes = stored(ing.pull_outcomes(pages, news_flags, listed), "pull-outcomes")
 
     items = pulled_items(news_flags, listed, outcomes, states).select("pull_id", *LAKE_COLUMNS, attempt)
     layout = ["pulled_date", "integration"]

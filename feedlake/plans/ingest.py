@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +11,7 @@ from feedlake.operators.catalog import cursors
 from feedlake.schemas import LAKE_COLUMNS, PULLER_STATE
 from feedlake.session import fresh_dir
 from feedlake.sources.lake import read_lake, write_lake
-from feedlake.sources.tables import read_table
+from feedlake.sources.tables import read_table, stored
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landed_page")
@@ -78,45 +77,28 @@ def _pull_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_news_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """News ingest: lake rows appended to a fresh lake, with the pull report beside it; the lake read back.
-
-    The landed bodies are parsed once: the parsed page flags and the rows are
-    kept (memory, then disk) for both the lake write and the pull report.
-    """
+    """News ingest: lake rows appended to a fresh lake, with the pull report beside it; the lake read back."""
     root = fresh_dir(spark, "news-ingest")
     news = _pages(spark, data_dir).where(F.col("kind") == "news")
     starts = ing.pull_starts(news)
-    flags = ing.latest_news_flags(news).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = ing.news_rows_by_pull(flags, starts).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_lake(rows.drop("pull_id"), f"{root}/lake")
-        ing.pull_report(starts, rows, ing.news_failures_from_flags(flags), "news").write.parquet(f"{root}/pulls")
-    finally:
-        rows.unpersist()
-        flags.unpersist()
+    flags = stored(ing.latest_news_flags(news), "news-pages")
+    rows = stored(ing.news_rows_by_pull(flags, starts), "news-rows")
+    write_lake(rows.drop("pull_id"), f"{root}/lake")
+    ing.pull_report(starts, rows, ing.news_failures_from_flags(flags), "news").write.parquet(f"{root}/pulls")
     return read_lake(spark, f"{root}/lake")
 
 
 def ingest_video_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Video ingest: lake rows appended to a fresh lake, with truncated pulls reported; the lake read back.
-
-    Listing bodies are parsed once for paging cuts, videos and outcomes, and
-    the videos of each pull's top channels are kept (memory, then disk) for
-    both the lake write and the pull report.
-    """
+    """Video ingest: lake rows appended to a fresh lake, with truncated pulls reported; the lake read back."""
     root = fresh_dir(spark, "video-ingest")
-    listed = _pages(spark, data_dir).where(F.col("kind").isin("subscriptions", "search"))
-    starts = ing.pull_starts(listed)
-    parsed = ing.with_listing_body(listed).persist(StorageLevel.MEMORY_AND_DISK)
-    videos = ing.channel_videos(parsed, read_table(spark, data_dir, "puller_state")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        dated = videos.join(starts.select("pull_id", F.to_date("started_at").alias("pull_date")), "pull_id")
-        write_lake(ing.video_rows(dated, F.col("pull_date")), f"{root}/lake")
-        outcomes = ing.listing_outcomes(parsed).select("pull_id", "failed", "truncated")
-        ing.pull_report(starts, videos, outcomes, "video").write.parquet(f"{root}/pulls")
-    finally:
-        videos.unpersist()
-        parsed.unpersist()
+    pages = _pages(spark, data_dir).where(F.col("kind").isin("subscriptions", "search"))
+    starts = ing.pull_starts(pages)
+    listed = stored(ing.with_listing_body(pages), "listings")
+    videos = stored(ing.channel_videos(listed, read_table(spark, data_dir, "puller_state")), "videos")
+    dated = videos.join(starts.select("pull_id", F.to_date("started_at").alias("pull_date")), "pull_id")
+    write_lake(ing.video_rows(dated, F.col("pull_date")), f"{root}/lake")
+    outcomes = ing.listing_outcomes(listed).select("pull_id", "failed", "truncated")
+    ing.pull_report(starts, videos, outcomes, "video").write.parquet(f"{root}/pulls")
     return read_lake(spark, f"{root}/lake")
 
 

@@ -20,7 +20,7 @@ def test_a_news_pull_without_topics_can_fail(spark):
     ok, bad = {"status": "ok", "articles": [article]}, {"status": "error", "code": "apiKeyInvalid"}
     pages = landed(spark, [(1, "news", None, 1, ok), (1, "news", None, 2, bad), (2, "news", None, 1, ok)])
     assert {(r.pull_id, r.page, r.failed) for r in ing.cut_news_pages(pages).collect()} == {(1, 1, True), (2, 1, False)}
-    assert {tuple(r) for r in ing.news_failures(pages).collect()} == {(1, True), (2, False)}
+    assert {tuple(r) for r in ing.news_failures_from_flags(ing.latest_news_flags(pages)).collect()} == {(1, True), (2, False)}
 
 
 def test_subscriptions_may_have_text_ids(spark):
