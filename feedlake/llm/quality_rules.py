@@ -151,15 +151,16 @@ def apply_quality_rules(
     docs needs doc_id, text and the stratum's column; others are ignored. base_failed: fewer
     than 20 words, or over 30 % of them in repeated windows. Others are kept unless a certified
     rule rejects them; with probability 1 - error, no stratum loses over `limit` of its good
-    documents to these rules. Null texts count as empty. Null strata form one stratum. Repeated
+    documents to these rules. They are certified on documents that the base rules pass, so
+    that a rule must find poor documents which those miss. Null texts count as empty. Null strata form one stratum. Repeated
     rows are judged once each; without labels only the base rules hold.
     """
     ship_package(docs.sparkSession)
+    base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     measured = written(text_measures(docs.withColumn("doc_id", F.col("doc_id").cast("long")), ["doc_id", stratum]), "measures")
-    cutoffs = written(certified_cutoffs(measured, labels, stratum, limit, error), "cutoffs")
+    cutoffs = written(certified_cutoffs(measured.where(~base_failed), labels, stratum, limit, error), "cutoffs")
     judged = measured.join(cutoffs, F.col(stratum).eqNullSafe(F.col("stratum")), "left")
     broken = [F.coalesce(F.floor(value * STEPS) > F.col(name), F.lit(False)) for name, value in rule_values().items()]
-    base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return judged.select(
         "doc_id",
         *MEASURES,

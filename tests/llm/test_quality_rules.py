@@ -51,3 +51,18 @@ def test_certified_rules_reject_poor_texts_and_spare_good_ones(spark):
     assert sum(verdicts[i] for i in good) >= 0.99 * len(good)
     assert not any(verdicts[i] for i, _, lang in rows if i % 10 == 0 and lang == "en")
     assert all(verdicts[i] for i, _, lang in rows if lang == "de")
+
+
+def test_rules_that_only_repeat_the_base_rules_reject_nothing(spark):
+    """Made-up texts: all poor ones repeat themselves enough for the base rules, a few good ones repeat a little."""
+    rng = random.Random(9)
+
+    def text(i: int) -> str:
+        phrase = prose(rng, 9)
+        if i % 10 == 0:
+            return " ".join([phrase] * 6)
+        return f"{phrase} {prose(rng, 60)} {phrase}" if i % 1000 == 1 else prose(rng, 60)
+
+    docs = spark.createDataFrame([(i, text(i), "en") for i in range(9000)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 10 != 0)) for i in range(9000)], "doc_id long, quality int")
+    assert all(r.kept != r.base_failed for r in apply_quality_rules(docs, labels).collect())
