@@ -1,115 +1,42 @@
-"""Live service health: each deployed service's first failing sample, emitted once.
+"""Live health of deployed services, checked as traffic samples arrive.
 
-Traffic samples are read as a stream and checked as they arrive; only failing
-samples are joined (stream to static) to the deployed services whose 30-second
-monitoring period contains them. Per service the state remembers the earliest
-failing sample emitted; a later batch emits a new version only if an even
-earlier failing sample arrives late, so a stream in event-time order emits
-each failure once. An event-time timeout drops the state once the watermark
-has passed the end of the monitoring period plus the allowed lateness, so the
-state holds only services still being watched. The file sink and the state
-share one checkpoint: a restarted job emits no failure twice.
+Every micro-batch is reduced to the first failing sample of each service. It is stored if the
+service had no failure yet or, when samples arrive late, only a later one. A batch that is run
+again replaces its own output.
 """
 
 from __future__ import annotations
 
-import functools
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedlake import schemas
-from feedlake.functions.columns import plus_seconds
 from feedlake.operators import rollouts as ro
-from feedlake.streaming.live_states import run_to_sink, stream_log
-
-FAILURE_OUTPUT = T.StructType(
-    [
-        T.StructField("rollout_id", T.LongType()),
-        T.StructField("position", T.IntegerType()),
-        T.StructField("service_id", T.StringType()),
-        T.StructField("failed_at", T.TimestampType()),
-        T.StructField("message", T.StringType()),
-        T.StructField("version", T.LongType()),
-    ]
-)
-
-FAILURE_COLUMNS = ["rollout_id", "position", "service_id", "failed_at", "message"]
+from feedlake.streaming.live_states import read_batches, run_batches
 
-
-def first_failure(key, pdfs, state: GroupState, lateness_us: int = 0):
-    """Emit a service's earliest failing sample when it is first seen, and again only if an earlier one arrives late."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True).sort_values(["us", "aspect_pos", "message"], kind="mergesort")
-    first = pdf.iloc[0]
-    candidate = [int(first["us"]), int(first["aspect_pos"]), str(first["message"])]
-    best, version = (json.loads(state.get[0]), state.get[1]) if state.exists else (None, 0)
-    if best is None or candidate < best:
-        version += 1
-        yield pd.DataFrame(
-            [
-                {
-                    "rollout_id": key[0],
-                    "position": key[1],
-                    "service_id": first["service_id"],
-                    "failed_at": pd.Timestamp(candidate[0], unit="us"),
-                    "message": candidate[2],
-                    "version": version,
-                }
-            ]
-        )
-        best = candidate
-    state.update((json.dumps(best), version))
-    # Keep the service until no sample of its monitoring period can still arrive.
-    end_ms = (int(first["watch_end_us"]) + lateness_us) // 1000
-    state.setTimeoutTimestamp(max(end_ms, state.getCurrentWatermarkMs()))
+SAMPLE = T.StructType().add("ts", "timestamp").add("aspect_pos", "integer").add("message", "string")
+FAILURE = T.StructType().add("rollout_id", "long").add("position", "integer").add("service_id", "string").add("first", SAMPLE)
+SERVICE = ["rollout_id", "position"]
 
 
 def run_live_health(
-    spark: SparkSession, samples_source: str, services: DataFrame, sink: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, timeout_seconds: float | None = None,
-    period: int = ro.MONITORING_SECONDS, allowed_lateness_seconds: int = 0,
+    spark: SparkSession, source: str, services: DataFrame, store: str,
+    max_files_per_trigger: int | None = None, period: int = ro.MONITORING_SECONDS,
 ) -> None:
-    """Check every unseen traffic sample file, emit new first failures, then stop.
+    """Check every unseen traffic sample file, store new first failures, then stop."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        found = ro.first_failures(services, batch, period=period)
+        known = read_batches(spark, f"{store}/failures", FAILURE).where(F.col("batch") < batch_id)
+        known = known.groupBy(*SERVICE).agg(F.min("first").alias("known"))
+        news = found.join(known, SERVICE, "left").where(F.col("known").isNull() | (F.col("first") < F.col("known")))
+        news.select(*FAILURE.fieldNames()).write.mode("overwrite").parquet(f"{store}/failures/batch={batch_id}")
 
-    Samples may arrive out of order by up to ``allowed_lateness_seconds``;
-    older ones are dropped by the watermark.
-    """
-    samples = stream_log(spark, samples_source, schemas.TRAFFIC_SAMPLE, max_files_per_trigger)
-    failing = ro.failing_samples(samples.withWatermark("ts", f"{int(allowed_lateness_seconds)} seconds"))
-    watched = services.select("rollout_id", "position", "service_id", "deployed_at")
-    joined = failing.join(watched, ["rollout_id", "service_id"]).where(
-        (F.col("ts") >= F.col("deployed_at")) & (F.col("ts") <= plus_seconds(F.col("deployed_at"), period))
-    )
-    machine = functools.partial(first_failure, lateness_us=int(allowed_lateness_seconds) * 1_000_000)
-    frame = (
-        joined.select(
-            "rollout_id", "position", "service_id", "ts", "aspect_pos", "message",
-            F.unix_micros("ts").alias("us"),
-            F.unix_micros(plus_seconds(F.col("deployed_at"), period)).alias("watch_end_us"),
-        )
-        .groupBy("rollout_id", "position")
-        .applyInPandasWithState(machine, FAILURE_OUTPUT, "best string, version long", "append", GroupStateTimeout.EventTimeTimeout)
-    )
-    run_to_sink(frame, sink, checkpoint, timeout_seconds)
+    run_batches(spark, source, schemas.TRAFFIC_SAMPLE, store, process, max_files_per_trigger)
 
 
-def live_failures(spark: SparkSession, sink: str) -> DataFrame:
-    """The first failure of every failing service emitted so far (its latest version)."""
-    rows = spark.read.schema(FAILURE_OUTPUT).parquet(sink)
-    others = [c for c in FAILURE_COLUMNS if c not in ("rollout_id", "position")]
-    return (
-        rows.groupBy("rollout_id", "position")
-        .agg(F.max_by(F.struct(*others), "version").alias("r"))
-        .select("rollout_id", "position", "r.*")
-        .select(*FAILURE_COLUMNS)
-    )
+def live_failures(spark: SparkSession, store: str) -> DataFrame:
+    """The first failure of every failing service so far."""
+    first = read_batches(spark, f"{store}/failures", FAILURE).groupBy(*SERVICE).agg(F.min(F.struct("first", "service_id")).alias("f"))
+    return first.select(*SERVICE, "f.service_id", F.col("f.first.ts").alias("failed_at"), "f.first.message")

@@ -1,462 +1,148 @@
 """Live order and application states, maintained over their event streams.
 
-Each log is read as a file stream with an event-time watermark on ``ts`` (its
-delay is the allowed lateness) and grouped by its key into
-``applyInPandasWithState``. Per key the state holds the committed record, the
-events not yet older than the watermark, and the last emitted view:
+Every micro-batch stores its events and, for each key, the time span that they cover. Then the
+states of some keys are computed anew from all their stored events, by the same operators as in
+the batch jobs: of keys with new events, and of those whose last deadline may have passed since
+the batch before. A deadline lies at most ``longest_wait`` after an event of its key, so keys
+that have been quiet for longer stay as they are.
 
-* events are applied in (ts, seq, event_id) order, firing any deadline that
-  falls before an event first (an event at its deadline is on time); only
-  events older than the watermark are committed, so events arriving out of
-  order within the allowed lateness are still applied in order;
-* an event-time timeout at the next deadline wakes the key once event time
-  has passed it, so deadlines fire as event time advances even for keys that
-  get no new events, including in the last, data-less batch of an
-  ``availableNow`` run;
-* an event whose key is not after the last committed one (a repeated copy, or
-  a replay after a restart) changes nothing.
+An event counts however late it arrives, and one that arrives again changes nothing. No key's
+history has to fit into one task. A batch that is run again replaces its own output.
 
-Every change of a key's view is appended to a file sink as a new version; the
-current states are the latest version per key. The sink and the state store
-share one checkpoint, so a restarted job resumes without applying any event
-twice. Rows older than the watermark are dropped by Spark, so the allowed
-lateness bounds how far out of order the stream may arrive.
+Layout below ``store``::
 
-The per-key rules are small Python helpers (one call per key and batch); all
-grouping, shuffling and state keeping is Spark's.
+    checkpoint/       the stream's progress
+    events/batch=N/   events of batch N
+    spans/batch=N/    first and last time of each of its keys
+    states/batch=N/   states computed after it; the latest of each key counts
 """
 
 from __future__ import annotations
 
-import functools
-import json
-from collections.abc import Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedlake import schemas
+from feedlake.functions.columns import plus_seconds, ts_literal
 from feedlake.operators import lifecycles as lc
-from feedlake.operators.application_fold import COMPLETE, SCORED
-from feedlake.operators.lifecycles import APPLICATION_COLUMNS
-from feedlake.session import ship_package
+from feedlake.sources.tables import read_or_empty
+
+BATCH = T.StructField("batch", T.LongType())
+
+
+@dataclass(frozen=True)
+class LiveLog:
+    """An event log and how the states of its keys follow from it as of a time."""
+
+    key: str
+    events: T.StructType
+    states: Callable[[DataFrame, str], DataFrame]
+    state: T.StructType
+    longest_wait: int
+
+
+ORDERS = LiveLog(
+    key="order_id",
+    events=schemas.ORDER_EVENT,
+    states=lc.order_states,
+    state=T.StructType()
+    .add("order_id", "string")
+    .add("status", "string")
+    .add("final", "boolean")
+    .add("seller", "string")
+    .add("buyer", "string")
+    .add("screenshot_url", "string")
+    .add("amount", "decimal(38,18)")
+    .add("currency", "string"),
+    longest_wait=max(lc.ACCEPT_WAIT, lc.BUYER_WAIT, lc.SELLER_WAIT),
+)
+
+APPLICATIONS = LiveLog(
+    key="application_id",
+    events=schemas.APPLICATION_EVENT,
+    states=lc.application_states,
+    state=T.StructType()
+    .add("application_id", "string")
+    .add("step", "integer")
+    .add("email", "string")
+    .add("info", schemas.APPLICATION_EVENT["info"].dataType)
+    .add("travel_history", T.ArrayType(schemas.APPLICATION_EVENT["record"].dataType))
+    .add("documents", schemas.APPLICATION_EVENT["documents"].dataType)
+    .add("paid", "boolean")
+    .add("submission", schemas.APPLICATION_EVENT["submission"].dataType)
+    .add("score", "integer")
+    .add("approved", "boolean")
+    .add("cancelled", "boolean")
+    .add("cancel_reason", "string")
+    .add("modified_at", "timestamp")
+    .add("ended", "boolean"),
+    longest_wait=max(lc.EMAIL_WAIT, lc.FORM_WAIT),
+)
 
-US = 1_000_000
-STATE_SCHEMA = "state string"
 
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What all batches stored in a folder, with their ids in ``batch``."""
+    return read_or_empty(spark, path, T.StructType([*schema.fields, BATCH]))
 
-def stream_log(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A log folder (or glob) read as a stream with the log's fixed schema.
 
-    Streams feed Python state functions, so the package is made importable by
-    the workers before any of those functions is defined.
-    """
-    ship_package(spark)
+def run_batches(
+    spark: SparkSession, source: str, schema: T.StructType, store: str, process: Callable[[DataFrame, int], None],
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Hand every unseen file of a log folder (or glob) to ``process``, batch by batch, then stop."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(path)
-
-
-def _plain(v):
-    """A pandas cell as a plain Python value (NaN and NaT become None)."""
-    if v is None:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def _sorted_events(pdfs: Iterator[pd.DataFrame]) -> list[dict]:
-    """The batch's events of one key as plain dicts with their order key ``k``, copies dropped."""
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
-        return []
-    pdf = pd.concat(frames, ignore_index=True).drop_duplicates("event_id")
-    pdf = pdf.sort_values(["us", "seq", "event_id"], kind="mergesort")
-    events = []
-    for row in pdf.drop(columns=["ts"], errors="ignore").to_dict("records"):
-        e = {c: _plain(v) for c, v in row.items()}
-        e["k"] = [int(e["us"]), int(e["seq"]), int(e["event_id"])]
-        events.append(e)
-    return events
-
-
-def _fold(record, events, start, apply, due, close):
-    """Apply events in key order to a record (None before its start), firing deadlines between them."""
-    for e in events:
-        k = e["k"]
-        if record is None:
-            record = start(e)
-            if record is not None:
-                record["last"] = k
-            continue
-        if record.get("ended") or k <= record["last"]:
-            continue
-        d = due(record)
-        if d is not None and d[0] < k[0]:
-            close(record, d)
-            if record.get("ended"):
-                continue
-        apply(record, e)
-        record["last"] = k
-    return record
-
-
-def _fire_due(record, until_us: int, inclusive: bool, due, close) -> None:
-    if record is None or record.get("ended"):
-        return
-    d = due(record)
-    if d is not None and (d[0] < until_us or (inclusive and d[0] == until_us)):
-        close(record, d)
-
-
-def _run_machine(key, pdfs, state: GroupState, start, apply, due, close, emit, lateness_us: int = 0):
-    """Drive one key's rules over a micro-batch, or on a timeout.
-
-    Events older than the watermark are final: they are applied to the
-    committed record, and deadlines before the watermark fire on it. Newer
-    events wait in a buffer, ordered by key, since an earlier one may still
-    arrive within the allowed lateness. The emitted view is the committed
-    record with the buffered events applied and the deadlines fired up to the
-    latest event time seen (the watermark plus the lateness); a later version
-    supersedes it.
-    """
-    st = json.loads(state.get[0]) if state.exists else {"record": None, "pending": [], "view": None, "version": 0}
-    wm_ms = state.getCurrentWatermarkMs()
-    wm_us = wm_ms * 1000
-    if not state.hasTimedOut:
-        seen = {e["event_id"] for e in st["pending"]}
-        last = st["record"]["last"] if st["record"] else None
-        for e in _sorted_events(pdfs):
-            if e["event_id"] in seen or (last is not None and e["k"] <= last):
-                continue
-            seen.add(e["event_id"])
-            st["pending"].append(e)
-        st["pending"].sort(key=lambda e: e["k"])
-    ready = [e for e in st["pending"] if e["k"][0] < wm_us]
-    st["pending"] = [e for e in st["pending"] if e["k"][0] >= wm_us]
-    record = _fold(st["record"], ready, start, apply, due, close)
-    _fire_due(record, wm_us, False, due, close)
-    st["record"] = record
-
-    view = _fold(json.loads(json.dumps(record)), st["pending"], start, apply, due, close)
-    _fire_due(view, wm_us + lateness_us, True, due, close)
-    if view is not None:
-        text = json.dumps(view, sort_keys=True)
-        if text != st["view"]:
-            st["view"] = text
-            st["version"] += 1
-            view["version"] = st["version"]
-            yield emit(key, view)
-    state.update((json.dumps(st),))
+    stream = reader.parquet(source).writeStream.foreachBatch(process)
+    stream.option("checkpointLocation", f"{store}/checkpoint").trigger(availableNow=True).start().awaitTermination()
 
-    wake = []
-    if view is not None and not view.get("ended") and due(view) is not None:
-        wake.append(-((lateness_us - due(view)[0]) // 1000) - 1)
-    if st["pending"]:
-        wake.append(st["pending"][0]["k"][0] // 1000)
-    if wake:
-        state.setTimeoutTimestamp(max(min(wake), wm_ms))
 
-
-# ---------------------------------------------------------------------------
-# Orders
-
-ORDER_OUTPUT = T.StructType(
-    [
-        T.StructField("order_id", T.StringType()),
-        T.StructField("version", T.LongType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("seller", T.StringType()),
-        T.StructField("buyer", T.StringType()),
-        T.StructField("screenshot_url", T.StringType()),
-        T.StructField("amount", T.StringType()),
-        T.StructField("currency", T.StringType()),
-    ]
-)
-
-
-def _order_start(e):
-    if e["kind"] != "create":
-        return None
-    amount = _plain(e["amount"])
-    return {
-        "seller": _plain(e["seller"]),
-        "amount": None if amount is None else str(amount),
-        "currency": _plain(e["currency"]),
-        "status": "Created",
-        "buyer": None,
-        "shot": None,
-        "await": "accept",
-        "deadline": int(e["us"]) + lc.ACCEPT_WAIT * US,
-    }
-
-
-def _order_apply(s, e) -> bool:
-    kind = e["kind"]
-    if kind == "accept":
-        s.update(buyer=_plain(e["buyer"]), status="Accepted", shot=None)
-        if s["await"] == "accept":
-            s.update(status="FoundsHeld", deadline=int(e["us"]) + lc.BUYER_WAIT * US)
-            s["await"] = "buyer"
-        return True
-    if kind == "buyer_confirm" and s["status"] == "FoundsHeld":
-        s.update(status="ConfirmedByBuyer", shot=_plain(e["screenshot_url"]), deadline=int(e["us"]) + lc.SELLER_WAIT * US)
-        s["await"] = "seller"
-        return True
-    if kind == "seller_confirm" and s["status"] == "ConfirmedByBuyer":
-        s.update(status="Completed", deadline=None, ended=True)
-        return True
-    return False
-
-
-def _order_due(s):
-    return None if s.get("deadline") is None else (s["deadline"], s["await"])
-
-
-def _order_close(s, d):
-    if d[1] != "seller":
-        s["status"] = "Cancelled"
-    elif s["status"] == "ConfirmedByBuyer":
-        s["status"] = "Stuck"
-    s.update(deadline=None, ended=True)
-
-
-def _order_emit(key, s):
-    hidden = s["status"] in ("Created", "Cancelled")
-    return pd.DataFrame(
-        [
-            {
-                "order_id": key[0],
-                "version": s["version"],
-                "status": s["status"],
-                "seller": s["seller"],
-                "buyer": None if hidden else s["buyer"],
-                "screenshot_url": None if hidden else s["shot"],
-                "amount": s["amount"],
-                "currency": s["currency"],
-            }
-        ]
+def update_states(spark: SparkSession, log: LiveLog, store: str, batch: DataFrame, batch_id: int) -> None:
+    """Store a batch's events and the states that change with them."""
+    part = f"batch={batch_id}"
+    batch.write.mode("overwrite").parquet(f"{store}/events/{part}")
+    added = spark.read.schema(log.events).parquet(f"{store}/events/{part}")
+    added.groupBy(log.key).agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")).write.mode("overwrite").parquet(
+        f"{store}/spans/{part}"
     )
 
-
-def order_machine(key, pdfs, state: GroupState, lateness_us: int = 0):
-    """The escrow rules for one order over one micro-batch."""
-    yield from _run_machine(key, pdfs, state, _order_start, _order_apply, _order_due, _order_close, _order_emit, lateness_us)
-
-
-# ---------------------------------------------------------------------------
-# Applications
-
-APPLICATION_OUTPUT = T.StructType(
-    [
-        T.StructField("application_id", T.StringType()),
-        T.StructField("version", T.LongType()),
-        T.StructField("record", T.StringType()),
-    ]
-)
-
-# The record as the state function writes it: times in microseconds.
-RECORD_JSON = T.StructType(
-    [
-        T.StructField("step", T.IntegerType()),
-        T.StructField("email", T.StringType()),
-        T.StructField("info", schemas.APPLICATION_EVENT["info"].dataType),
-        T.StructField("travel_history", T.ArrayType(schemas.APPLICATION_EVENT["record"].dataType)),
-        T.StructField("documents", schemas.APPLICATION_EVENT["documents"].dataType),
-        T.StructField("paid", T.BooleanType()),
-        T.StructField("submission", schemas.APPLICATION_EVENT["submission"].dataType),
-        T.StructField("score", T.IntegerType()),
-        T.StructField("approved", T.BooleanType()),
-        T.StructField("cancelled", T.BooleanType()),
-        T.StructField("cancel_reason", T.StringType()),
-        T.StructField("modified_us", T.LongType()),
-        T.StructField("ended", T.BooleanType()),
-    ]
-)
-
-
-def _json_cell(v):
-    v = _plain(v)
-    return None if v is None else json.loads(v)
-
-
-def _app_start(e):
-    if e["kind"] != "start":
-        return None
-    us = int(e["us"])
-    return {
-        "step": 0, "email": _plain(e["email"]), "info": None, "travel_history": None, "documents": None,
-        "paid": None, "submission": None, "score": None, "approved": None, "cancelled": False,
-        "cancel_reason": None, "modified_us": us, "ended": False,
-        "email_deadline": us + lc.EMAIL_WAIT * US, "confirmed_us": None, "progress": 0,
-    }
-
-
-def _app_apply(s, e) -> bool:
-    kind, step, us = e["kind"], s["step"], int(e["us"])
-    complete = s["progress"] >= COMPLETE
-    if kind == "confirm_email":
-        s["step"] = 1
-        if s["confirmed_us"] is None:
-            s["confirmed_us"] = us
-    elif kind == "add_primary_info" and step <= 3:
-        s.update(info=_json_cell(e["info"]), step=2)
-    elif kind == "add_travel_record" and step <= 3:
-        s["travel_history"] = [_json_cell(e["record"])] + (s["travel_history"] or [])
-    elif kind == "travel_recording_finished" and step <= 3:
-        s["step"] = 3
-    elif kind == "upload_documents" and step == 3:
-        s.update(documents=_json_cell(e["documents"]), step=4)
-    elif kind == "service_fee_paid" and step == 4:
-        s.update(paid=True, step=5)
-    elif kind == "add_submission_data" and step == 5:
-        s.update(submission=_json_cell(e["submission"]), step=6)
-    elif kind == "add_score" and step == 6:
-        score = _plain(e["score"])
-        s.update(score=None if score is None else int(score), step=7)
-        if s["progress"] == COMPLETE:
-            s["progress"] = SCORED
-            if score is None or score < lc.PASS_SCORE:
-                s.update(approved=False, step=8, ended=True)
-    elif kind == "final_decision" and step == 7:
-        s.update(approved=_plain(e["approved"]), step=8)
-    elif kind == "delivered" and step == 8:
-        s.update(step=9, ended=complete)
-    elif kind == "cancel":
-        s.update(cancelled=True, cancel_reason=lc.USER_CANCELLED, step=9, ended=True)
-    else:
-        return False
-    if s["progress"] == 0:
-        s["progress"] = int(kind == "confirm_email")
-    elif not complete and s["step"] == s["progress"] + 1:
-        s["progress"] += 1
-    s["modified_us"] = us
-    return True
-
-
-def _app_due(s):
-    if s["confirmed_us"] is None:
-        return (s["email_deadline"], lc.EMAIL_NOT_CONFIRMED)
-    if s["progress"] < COMPLETE:
-        return (s["confirmed_us"] + lc.FORM_WAIT * US, lc.FORM_TIMEOUT)
-    return None
-
-
-def _app_close(s, d):
-    s.update(cancelled=True, cancel_reason=d[1], step=9, modified_us=d[0], ended=True)
-
-
-def _app_emit(key, s):
-    record = {f.name: s[f.name] for f in RECORD_JSON.fields}
-    return pd.DataFrame([{"application_id": key[0], "version": s["version"], "record": json.dumps(record)}])
-
-
-def application_machine(key, pdfs, state: GroupState, lateness_us: int = 0):
-    """The visa application rules for one application over one micro-batch."""
-    yield from _run_machine(key, pdfs, state, _app_start, _app_apply, _app_due, _app_close, _app_emit, lateness_us)
-
-
-# ---------------------------------------------------------------------------
-# Jobs
-
-
-def run_to_sink(frame: DataFrame, sink: str, checkpoint: str, timeout_seconds: float | None) -> None:
-    """Run a stream over every unseen file into a checkpointed Parquet sink, then stop."""
-    query = (
-        frame.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
+    span = T.StructType().add(log.key, "string").add("first_ts", "timestamp").add("last_ts", "timestamp")
+    spans = read_batches(spark, f"{store}/spans", span).where(F.col("batch") <= batch_id)
+    earlier = F.when(F.col("batch") < batch_id, F.col("last_ts"))
+    before, now = spans.agg(F.max(earlier).cast("string"), F.max("last_ts").cast("string")).first()
+    if now is None:
+        return
+    keys = spans.groupBy(F.col(log.key).alias("changed_key")).agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.max("batch").alias("latest")
     )
-    finished = query.awaitTermination(timeout_seconds) if timeout_seconds else query.awaitTermination()
-    if not finished and timeout_seconds:
-        query.stop()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def latest_versions(spark: SparkSession, sink: str, schema: T.StructType, key: str) -> DataFrame:
-    """The newest version of every key in a versioned sink."""
-    rows = spark.read.schema(schema).parquet(sink)
-    others = [c for c in schema.fieldNames() if c not in (key, "version")]
-    return rows.groupBy(key).agg(F.max_by(F.struct(*others), "version").alias("r")).select(key, "r.*")
-
-
-def run_live_orders(
-    spark: SparkSession, source: str, sink: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, timeout_seconds: float | None = None,
-    allowed_lateness_seconds: int = 0,
-) -> None:
-    """Process every unseen order event file, then stop.
-
-    Events may arrive out of order by up to ``allowed_lateness_seconds``;
-    older ones are dropped by the watermark.
-    """
-    events = stream_log(spark, source, schemas.ORDER_EVENT, max_files_per_trigger)
-    machine = functools.partial(order_machine, lateness_us=allowed_lateness_seconds * US)
-    frame = (
-        events.withWatermark("ts", f"{int(allowed_lateness_seconds)} seconds")
-        .select("order_id", "event_id", "ts", "seq", "kind", "seller", F.col("amount").cast("string").alias("amount"),
-                "currency", "buyer", "screenshot_url", F.unix_micros("ts").alias("us"))
-        .groupBy("order_id")
-        .applyInPandasWithState(machine, ORDER_OUTPUT, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    changed = F.col("latest") == batch_id
+    if before is not None:
+        changed |= plus_seconds("last_ts", log.longest_wait) > ts_literal(before)
+    keys = keys.where(changed)
+    # Files of other times are skipped: the keys' events all lie in this range.
+    low, high = keys.agg(F.min("first_ts").cast("string"), F.max("last_ts").cast("string")).first()
+    events = read_batches(spark, f"{store}/events", log.events).where(
+        (F.col("batch") <= batch_id) & F.col("ts").between(ts_literal(low), ts_literal(high))
     )
-    run_to_sink(frame, sink, checkpoint, timeout_seconds)
+    history = events.join(keys, F.col(log.key).eqNullSafe(F.col("changed_key")), "left_semi").drop("batch")
+    log.states(history, now).write.mode("overwrite").parquet(f"{store}/states/{part}")
 
 
-def live_order_states(spark: SparkSession, sink: str) -> DataFrame:
-    """Current state of every order in a live sink."""
-    latest = latest_versions(spark, sink, ORDER_OUTPUT, "order_id")
-    return latest.select(
-        "order_id",
-        "status",
-        F.col("status").isin(*lc.FINAL_ORDER_STATUSES).alias("final"),
-        "seller",
-        "buyer",
-        "screenshot_url",
-        F.col("amount").cast(T.DecimalType(38, 18)).alias("amount"),
-        "currency",
-    )
-
+def run_live(spark: SparkSession, log: LiveLog, source: str, store: str, max_files_per_trigger: int | None = None) -> None:
+    """Bring the store's states up to date with every unseen event file, then stop."""
 
-def run_live_applications(
-    spark: SparkSession, source: str, sink: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, timeout_seconds: float | None = None,
-    allowed_lateness_seconds: int = 0,
-) -> None:
-    """Process every unseen application event file, then stop.
+    def process(batch: DataFrame, batch_id: int) -> None:
+        update_states(spark, log, store, batch, batch_id)
 
-    Events may arrive out of order by up to ``allowed_lateness_seconds``;
-    older ones are dropped by the watermark.
-    """
-    events = stream_log(spark, source, schemas.APPLICATION_EVENT, max_files_per_trigger)
-    machine = functools.partial(application_machine, lateness_us=allowed_lateness_seconds * US)
-    frame = (
-        events.withWatermark("ts", f"{int(allowed_lateness_seconds)} seconds")
-        .select("application_id", "event_id", "ts", "seq", "kind", "email", F.to_json("info").alias("info"),
-                F.to_json("record").alias("record"), F.to_json("documents").alias("documents"),
-                F.to_json("submission").alias("submission"), "score", "approved", F.unix_micros("ts").alias("us"))
-        .groupBy("application_id")
-        .applyInPandasWithState(machine, APPLICATION_OUTPUT, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    )
-    run_to_sink(frame, sink, checkpoint, timeout_seconds)
+    run_batches(spark, source, log.events, store, process, max_files_per_trigger)
 
 
-def live_application_states(spark: SparkSession, sink: str) -> DataFrame:
-    """Current record of every application in a live sink."""
-    latest = latest_versions(spark, sink, APPLICATION_OUTPUT, "application_id")
-    r = F.from_json("record", RECORD_JSON)
-    out = latest.select("application_id", r.alias("r")).select("application_id", "r.*")
-    return out.withColumn("modified_at", F.timestamp_micros("modified_us")).select(*APPLICATION_COLUMNS)
+def live_states(spark: SparkSession, log: LiveLog, store: str) -> DataFrame:
+    """The current state of every key, as of the latest event time seen."""
+    rows = read_batches(spark, f"{store}/states", log.state)
+    others = [c for c in log.state.fieldNames() if c != log.key]
+    return rows.groupBy(log.key).agg(F.max_by(F.struct(*others), "batch").alias("latest")).select(log.key, "latest.*")
