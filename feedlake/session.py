@@ -15,17 +15,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC wall clock, adaptive execution that splits
-# a hot key's join partition even when that costs an extra shuffle, streaming
-# state kept in RocksDB (off the JVM heap, committed as changelogs) rather than
-# in executor memory, and no web server.
+# a hot key's join partition even when that costs an extra shuffle, and no web server.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -36,8 +32,7 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Let the session's Python workers import this package.
 
-    The streaming state functions and the application replay run Python on
-    executors. A cluster deployment ships the package with ``--py-files`` or
+    The text operators and the application replay run Python on executors. A cluster deployment ships the package with ``--py-files`` or
     installs it on the executors; a local session gets a zip of the package once.
     """
     sc = spark.sparkContext
