@@ -1,11 +1,12 @@
 """Quality rules whose cutoffs are certified to reject few good documents.
 
 Each rule rejects documents whose value lies above a cutoff. Cutoffs are chosen for each stratum
-from labelled documents: the tightest one for which an exact binomial test shows that at most
-the allowed share of good documents is rejected. Cutoffs of a rule are tested from the loosest
-on and the first failure ends the search, so they need no correction among themselves; over all
-rules and strata the error level is divided by their number. A stratum with too few labels to
-certify anything keeps all its documents.
+from labelled documents, among those for which an exact binomial test shows that at most the
+allowed share of good documents is rejected. Cutoffs of a rule are tested from the loosest on and
+the first failure ends the search, so they need no correction among themselves; over all rules
+and strata the error level is divided by their number. Of a rule's certified cutoffs, the one is
+taken that rejects the most poor documents which earlier rules miss, less the good ones. A
+stratum with too few labels to certify anything keeps all its documents.
 """
 
 from __future__ import annotations
@@ -111,36 +112,38 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str, limi
     """One row a stratum, with a column for each rule: the largest step that is kept.
 
     labels: doc_id and quality (1 for good, 0 for poor). The allowed share of false rejections
-    is split evenly over the rules. A cutoff must also reject more poor than good documents,
-    so that rules that can't tell them apart stay without one.
+    is split evenly over the rules. A rule that rejects no more poor documents, missed by those
+    before it, than good ones stays without a cutoff.
     """
     rules = rule_values()
     known = labels.where("doc_id is not null and quality in (0, 1)").select(F.col("doc_id").cast("long"), (F.col("quality") == 1).alias("good")).distinct()
-    values = F.explode(F.create_map(*(x for name, value in rules.items() for x in (F.lit(name), F.floor(value * STEPS).cast("int")))))
-    counts = written(
-        measured.join(known, "doc_id")
-        .select(F.col(stratum).alias("stratum"), "good", values.alias("rule", "step"))
-        .groupBy("stratum", "rule", "step")
-        .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("poor")),
-        "labelled-steps",
-    )
-    tests = max(1, counts.select("stratum", "rule").distinct().count())
+    steps = [F.floor(value * STEPS).cast("int").alias(name) for name, value in rules.items()]
+    labelled = written(measured.join(known, "doc_id").select(F.col(stratum).alias("stratum"), "good", *steps), "labelled-steps")
+    tests = max(1, len(rules) * labelled.select("stratum").distinct().count())
     rule_limit, rule_error = limit / len(rules), error / tests
 
     @F.pandas_udf("long")
-    def allowed(labelled: pd.Series) -> pd.Series:
-        known = {n: most_rejections(int(n), rule_limit, rule_error) for n in labelled.unique()}
-        return labelled.map(known)
-
-    of_rule = Window.partitionBy("stratum", "rule")  # at most one row a step
-    above = of_rule.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
-    cut = (
-        counts.withColumn("labelled", F.sum("good").over(of_rule))
-        .withColumns({f"rejected_{kind}": F.coalesce(F.sum(kind).over(above), F.lit(0)) for kind in ("good", "poor")})
-        .withColumn("allowed", allowed("labelled"))
-        .where("rejected_good <= allowed and rejected_good < rejected_poor")
-    )
-    return cut.groupBy("stratum").pivot("rule", list(rules)).agg(F.min("step"))
+    def allowed(good: pd.Series) -> pd.Series:
+        known = {n: most_rejections(int(n), rule_limit, rule_error) for n in good.unique()}
+        return good.map(known)
+
+    of_stratum = Window.partitionBy("stratum")  # at most one row a step
+    above = of_stratum.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
+    rejected = lambda kind: F.coalesce(F.sum(kind).over(above), F.lit(0))
+    judged = labelled.withColumn("caught", F.lit(False))
+    for name in rules:
+        counts = judged.groupBy("stratum", F.col(name).alias("step")).agg(
+            F.count_if("good").alias("good"), F.count_if(~F.col("good") & ~F.col("caught")).alias("poor")
+        )
+        certified = (
+            counts.select("stratum", "step", F.sum("good").over(of_stratum).alias("labelled"), rejected("good").alias("lost"), rejected("poor").alias("found"))
+            .where((F.col("lost") <= allowed("labelled")) & (F.col("lost") < F.col("found")))
+        )
+        best = F.max_by("step", F.struct(F.col("found") - F.col("lost"), "step"))
+        chosen = written(certified.groupBy(F.col("stratum").alias("of")).agg(best.alias(f"{name}_cutoff")), "cutoffs")
+        judged = judged.join(chosen, F.col("stratum").eqNullSafe(F.col("of")), "left").drop("of")
+        judged = judged.withColumn("caught", F.col("caught") | F.coalesce(F.col(name) > F.col(f"{name}_cutoff"), F.lit(False)))
+    return judged.groupBy("stratum").agg(*(F.max(f"{name}_cutoff").alias(name) for name in rules))
 
 
 def apply_quality_rules(

@@ -66,3 +66,14 @@ def test_rules_that_only_repeat_the_base_rules_reject_nothing(spark):
     docs = spark.createDataFrame([(i, text(i), "en") for i in range(9000)], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([(i, int(i % 10 != 0)) for i in range(9000)], "doc_id long, quality int")
     assert all(r.kept != r.base_failed for r in apply_quality_rules(docs, labels).collect())
+
+
+def test_a_rule_gets_no_credit_for_what_earlier_rules_find(spark):
+    """Made-up texts: poor ones are full of signs, which also makes their words long, as in a few good ones."""
+    rng = random.Random(10)
+    noisy = lambda text: " ".join(w + "###" for w in text.split())
+    long = lambda text: " ".join(w + w for w in text.split())
+    rows = [(i, noisy(prose(rng, 40)) if i % 10 == 0 else long(prose(rng, 40)) if i % 1000 == 1 else prose(rng, 40), "en") for i in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 10 != 0)) for i in range(9000)], "doc_id long, quality int")
+    assert all(r.kept == (r.doc_id % 10 != 0) for r in apply_quality_rules(docs, labels).collect())
