@@ -3,13 +3,15 @@
 Known forms are a keyword with an assigned value, access keys and long hexadecimal strings.
 Other long strings in an encoding's alphabet go through a battery of tests. A chi-squared test
 of the alphabet's even use and a test of serial correlation drop strings that are not random. A
-runs test measures how much oftener than in ordinary names the kind of character changes; its
+likelihood ratio then compares a random draw from the alphabet with an ordinary string in the
+same alphabet, which has the letters of words and seldom changes between letters and digits. Its
 p-values are held against each other within classes of length, so that at most the wanted
 share of the reported strings is ordinary, among short and long ones alike.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +27,11 @@ SHORTEST_VALUE = 6
 #: Kinds of span, in the order in which spans of equal start are listed.
 KINDS = ["assign", "access", "hex", "random"]
 
-#: Chance that the kind of character changes from one place to the next, at most, in ordinary names.
-ORDINARY_CHANGES = 0.2
+#: Share of each letter of a group among the letters of ordinary names. Rare ones count more than
+#: in prose, for abbreviations and other languages.
+LETTER_SHARES = {"E": 0.12, "AHINORST": 0.07, "CDLMU": 0.032, "BFGPWY": 0.019, "JKQVXZ": 0.0077}
+#: Kinds of character besides letters.
+DIGITS, SIGNS = "0123456789", "+/"
 #: Standard deviations beyond which a string is not random.
 NOT_RANDOM = 3.7
 #: P-values are counted in steps of this factor, down to PVALUE_STEPS of them.
@@ -38,16 +43,19 @@ class Encoding:
     name: str
     alphabet: str
     pattern: str
+    #: Chance that the kind of character changes from one place to the next in ordinary strings.
+    changes: float
 
 
 #: The first whose pattern fits a string is its encoding.
 ENCODINGS = [
-    Encoding("hex", "0123456789ABCDEF", r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$"),
-    Encoding("base32", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+=*$"),
+    Encoding("hex", "0123456789ABCDEF", r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", 0.05),  # numbers with few letters
+    Encoding("base32", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+=*$", 0.1),
     Encoding(
         "base64",
         "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
         r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/_-]+=*$",
+        0.2,  # names that join capitalized words
     ),
 ]
 
@@ -73,25 +81,39 @@ def spans_of(text: Column, pattern: str, found: Column) -> Column:
 def randomness(value: Column) -> Column:
     """Tests of a string in a known encoding: struct of length_class and step (of its p-value), else null.
 
-    The p-value bounds the chance of that many changes between capitals, small letters,
-    digits and signs in an ordinary name (Chernoff's bound of the binomial tail). It is 1, step
-    0, for strings that fail the other tests.
+    The p-value is one over the likelihood ratio of a random and an ordinary string, which bounds
+    the chance that an ordinary one has such a ratio or a larger one (Markov's inequality). It is
+    1, step 0, for strings that fail the other tests.
     """
     body = F.regexp_replace(F.translate(value, "-_", "+/"), "=+$", "")
     length = F.length(body)
-    kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(body, "[A-Z]", "A"), "[a-z]", "a"), "[0-9]", "0")
-    places = length - 1
-    share = (F.length(F.regexp_replace(kinds, r"(.)\1+", "$1")) - 1) / places
-    changed = share * F.log(share / ORDINARY_CHANGES)
-    unchanged = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - ORDINARY_CHANGES))).otherwise(0.0)
-    surprise = F.when(share > ORDINARY_CHANGES, places * (changed + unchanged)).otherwise(0.0)
-    step = F.least(F.floor(surprise / F.log(F.lit(PVALUE_STEP))), F.lit(PVALUE_STEPS)).cast("int")
-    random = F.lit(None).cast("boolean")
+    step = F.lit(None).cast("int")
     for encoding in reversed(ENCODINGS):
         tests = _evenly_used(body, length, encoding.alphabet) & _uncorrelated(body, length, encoding.alphabet)
-        random = F.when(F.regexp_like(value, F.lit(encoding.pattern)), tests).otherwise(random)
-    found = F.struct(F.floor(F.log2(length)).cast("int").alias("length_class"), F.when(random, step).otherwise(0).alias("step"))
-    return F.when(random.isNotNull(), found)
+        steps = F.floor(_likelihood_ratio(body, length, encoding) / math.log(PVALUE_STEP))
+        own = F.when(tests, F.greatest(F.lit(0), F.least(steps, F.lit(PVALUE_STEPS)))).otherwise(0).cast("int")
+        step = F.when(F.regexp_like(value, F.lit(encoding.pattern)), own).otherwise(step)
+    return F.when(step.isNotNull(), F.struct(F.floor(F.log2(length)).cast("int").alias("length_class"), step.alias("step")))
+
+
+def _likelihood_ratio(body: Column, length: Column, encoding: Encoding) -> Column:
+    """Logarithm of the chance of a string as a random draw, less that of it as an ordinary string.
+
+    An ordinary string keeps to its kind of character or changes to one of the others, and then
+    takes a character of that kind.
+    """
+    alphabet = encoding.alphabet
+    kinds = sum(any(map(same, alphabet)) for same in (str.isupper, str.islower, str.isdigit, SIGNS.__contains__))
+    shares = {group: share for group, share in LETTER_SHARES.items() if set(group) & set(alphabet)}
+    letters = sum(share * len(set(group) & set(alphabet)) for group, share in shares.items())
+    chances = {group: share / letters for group, share in shares.items()}
+    chances |= {group: 1 / len(set(group) & set(alphabet)) for group in (DIGITS, SIGNS) if set(group) & set(alphabet)}
+    runs = F.regexp_replace(F.regexp_replace(F.regexp_replace(body, "[A-Z]+", "A"), "[a-z]+", "a"), "[0-9]+", "0")
+    changes = F.length(F.regexp_replace(runs, "[+/]+", "+")) - 1
+    ordinary = changes * math.log(encoding.changes / (kinds - 1)) + (length - 1 - changes) * math.log(1 - encoding.changes) - math.log(kinds)
+    for group, chance in chances.items():
+        ordinary += (length - F.length(F.translate(F.upper(body), group, ""))) * math.log(chance)
+    return -length * math.log(len(alphabet)) - ordinary
 
 
 def _evenly_used(body: Column, length: Column, alphabet: str) -> Column:
