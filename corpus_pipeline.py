@@ -21,25 +21,40 @@ from feedlake.llm.source_mix import mix_sources
 from feedlake.session import fresh_dir
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """docs with a row_key, a hash of the whole row: ids may be null or repeated, and equal rows share decisions."""
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    return docs.withColumn("row_key", F.xxhash64(*columns, *(c.isNull() for c in columns)))
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    """Keyed documents for an operator, with the row's key as their doc_id."""
+    return docs.withColumn("doc_id", F.col("row_key"))
+
+
 def _with(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """docs joined with the decisions on them, one for each doc_id; a null doc_id matches itself."""
-    decided = broadcast_if_small(decisions.withColumnRenamed("doc_id", "decided_id"), "decisions")
-    return docs.join(decided, docs.doc_id.eqNullSafe(decided.decided_id))
+    """Keyed documents joined with the decisions on them, one for each row_key."""
+    return docs.join(broadcast_if_small(decisions, "decisions"), "row_key")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    verdicts = apply_quality_rules(docs, table(spark, sf_dir, "labels"))
-    kept = verdicts.where("kept").select("doc_id").distinct()
-    return _with(docs, kept).select(*docs.columns)
+    keyed = _keyed(docs)
+    labels = table(spark, sf_dir, "labels").join(keyed.select("doc_id", "row_key"), "doc_id")
+    verdicts = apply_quality_rules(_by_key(keyed), _by_key(labels))
+    kept = verdicts.where("kept").select(F.col("doc_id").alias("row_key")).distinct()
+    return _with(keyed, kept).select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: five-word shingles, similarity of 0.8 or more."""
-    groups = ngram_jaccard_groups(docs, width=5, percent=80)
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(F.count("*").alias("times"))
-    kept = _with(docs, firsts)
-    once, repeated = kept.where("times = 1"), kept.where("times > 1").dropDuplicates(["doc_id"])
+    keyed = _keyed(docs)
+    groups = ngram_jaccard_groups(_by_key(keyed), width=5, percent=80)
+    members = groups.groupBy(F.col("doc_id").alias("row_key"), "component_id").agg(F.count("*").alias("times"))
+    members = members.join(keyed.select("row_key", "doc_id").distinct(), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "times"))
+    kept = _with(keyed, members.groupBy("component_id").agg(first.alias("first")).select("first.row_key", "first.times"))
+    once, repeated = kept.where("times = 1"), kept.where("times > 1").dropDuplicates(["row_key"])
     return once.unionByName(repeated).select(*docs.columns)
 
 
@@ -50,8 +65,9 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    copies = mix_sources(docs, SOURCE_WEIGHTS).select("doc_id", "copies").distinct()
-    return _with(docs, copies).withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).where("copies > 0").select(*docs.columns)
+    keyed = _keyed(docs)
+    copies = mix_sources(_by_key(keyed), SOURCE_WEIGHTS).select(F.col("doc_id").alias("row_key"), "copies").distinct()
+    return _with(keyed, copies).withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).where("copies > 0").select(*docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 import random
+from collections import Counter
 
 import corpus_pipeline
-from corpus_pipeline import near_duplicates, secret_scan, source_mix
+from corpus_pipeline import near_duplicates, quality_rules, secret_scan, source_mix
 from feedlake.llm.queries import vocabulary_file
 from made_texts import edited, prose
 
@@ -28,6 +29,20 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((r.doc_id for r in kept), key=str) == sorted([0, 10, 20, 30, 40, 99, None], key=str)
 
 
+def test_documents_without_an_own_id_are_judged_by_themselves(spark, tmp_path):
+    """Ids are null or shared; each text is good or poor, and kept or dropped, for itself."""
+    rng = random.Random(13)
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    good = [(doc_id, prose(rng, 60 + i), "en", "ab"[i % 2]) for i, doc_id in enumerate([None, None, None, 7, 7, 8])]
+    poor = [(None, "too short", "en", "a"), (7, "short too", "en", "b")]
+    docs = spark.createDataFrame(good + poor, "doc_id long, text string, lang string, source string")
+    passed = quality_rules(spark, docs, str(tmp_path))
+    assert sorted(r.text for r in passed.collect()) == sorted(g[1] for g in good)
+    again = spark.createDataFrame([*good, good[0], good[3]], docs.schema)
+    assert sorted(r.text for r in near_duplicates(spark, again, "").collect()) == sorted(g[1] for g in good)
+    assert max(Counter(r.text for r in source_mix(spark, docs, "").collect()).values()) <= 3
+
+
 def test_secrets_are_masked_and_mix_repeats_documents(spark):
     """The password is made up."""
     docs = spark.createDataFrame([(i, "password = hunter22 and more", "ab"[i % 9 == 0], 1) for i in range(900)], "doc_id long, text string, source string, n_chars long")
