@@ -87,8 +87,8 @@ class TemplateIndex:
                 self.prefixes.setdefault(word, []).append(label)
         self.rare = frozenset(self.prefixes)
 
-    def matches(self, words: list[bytes]) -> dict[str, tuple[float, int, int]]:
-        """By label, the largest contained share and the first block that has it (start, end)."""
+    def matches(self, words: list[bytes]) -> dict[str, list[tuple[float, int, int]]]:
+        """By label, all matching blocks (share, start, end); overlapping ones are one, with their largest share."""
         if self.rare.isdisjoint(words):
             return {}
         places: dict[str, list[int]] = {}
@@ -97,13 +97,14 @@ class TemplateIndex:
                 places.setdefault(label, []).append(place)
         found = {}
         for label, at in places.items():
-            if len(words) >= self.needed[label] and (best := self._best_block(words, label, at))[0]:
-                found[label] = best
+            if len(words) >= self.needed[label] and (blocks := self._blocks(words, label, at)):
+                found[label] = blocks
         return found
 
-    def _best_block(self, words: list[bytes], label: str, places: list[int]) -> tuple[float, int, int]:
+    def _blocks(self, words: list[bytes], label: str, places: list[int]) -> list[tuple[float, int, int]]:
         template, span = self.sets[label], self.spans[label]
-        best, done = (0.0, 0, 0), 0
+        found: list[tuple[float, int, int]] = []
+        done = 0
         for place in places:
             first = max(done, place - span + 1, 0)
             inside = Counter(w for w in words[first : first + span - 1] if w in template)
@@ -111,14 +112,18 @@ class TemplateIndex:
                 end = start + span
                 if end <= len(words) and words[end - 1] in template:
                     inside[words[end - 1]] += 1
-                if len(inside) >= self.needed[label] and len(inside) / len(template) > best[0]:
-                    best = (len(inside) / len(template), start, min(end, len(words)))
+                if len(inside) >= self.needed[label]:
+                    share, begin = len(inside) / len(template), start
+                    if found and start < found[-1][2]:
+                        last = found.pop()
+                        share, begin = max(share, last[0]), last[1]
+                    found.append((share, begin, min(end, len(words))))
                 if words[start] in template:
                     inside[words[start]] -= 1
                     if not inside[words[start]]:
                         del inside[words[start]]
             done = place + 1
-        return best
+        return found
 
 
 def phrase_places(words: list[bytes], phrases: dict[bytes, str]) -> list[tuple[int, str]]:
@@ -140,9 +145,9 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, phrase
     """License phrases and template matches of every whole text.
 
     docs needs doc_id and text; other columns are ignored. Returns for every row doc_id,
-    n_words, phrases (place and label of each phrase found), matches (label, share of the
-    template's words, first and last word of the best block) and score, the largest share found
-    (1 for a phrase, 0 if nothing was found). Ties go to the earliest block. A null or empty
+    n_words, phrases (place and label of each phrase found), matches (label, largest share of the
+    template's words, start and end of every matching block, overlapping ones merged) and score, the
+    largest share found (1 for a phrase, 0 if nothing was found). A null or empty
     text has no words and no matches; repeated rows are scanned once each.
     """
     ship_package(docs.sparkSession)
@@ -161,8 +166,8 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, phrase
                     {
                         "n_words": len(words),
                         "phrases": [{"place": place, "label": label} for place, label in sorted(places)],
-                        "matches": [{"label": label, "share": m[0], "start": m[1], "end": m[2]} for label, m in sorted(matches.items())],
-                        "score": 1.0 if places else max((m[0] for m in matches.values()), default=0.0),
+                        "matches": [{"label": label, "share": m[0], "start": m[1], "end": m[2]} for label, blocks in sorted(matches.items()) for m in blocks],
+                        "score": 1.0 if places else max((m[0] for blocks in matches.values() for m in blocks), default=0.0),
                     }
                 )
             found = pa.array(rows, FOUND)

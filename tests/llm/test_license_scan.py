@@ -54,3 +54,11 @@ def test_phrases_and_templates_equal_brute_force(spark, odd_docs):
 def test_the_rarest_words_are_the_key():
     index = TemplateIndex({"x": "the license of zebra"}, {b"the": 9, b"of": 8, b"license": 2, b"zebra": 1}, 75)
     assert index.rare == {b"zebra", b"license"}
+
+
+def test_every_copy_of_a_notice_is_found():
+    index = TemplateIndex(TEMPLATES, {}, 80)
+    notice, gap = TEMPLATES["bsd"].encode().split(), [b"word"] * 40
+    blocks = index.matches(gap + notice + gap + notice[:-1] + gap)["bsd"]
+    assert [round(share, 2) for share, _, _ in blocks] == [1.0, 0.92]
+    assert all(start <= at < end for (_, start, end), at in zip(blocks, (45, 99), strict=True))
