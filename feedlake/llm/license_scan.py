@@ -1,8 +1,8 @@
 """Finds license notices in texts: fixed phrases, and blocks that contain most of a template.
 
 A template is a set of words. A block is as many consecutive words of a text as the template
-has; it matches if it holds at least the given share of the template's words. The search is
-exact. A matching block can miss only a few of a template's words, so of that many words and
+has; it matches if it holds at least the given share of the template's words, among them those
+that name the license. The search is exact. A matching block can miss only a few of a template's words, so of that many words and
 one more it holds at least one: taking the ones that are rarest in the whole corpus lets most
 texts go after one look (prefix filter). A text shorter than the needed words can't match
 (length filter), and only blocks around a rare word are compared (positional filter).
@@ -35,6 +35,12 @@ TEMPLATES = {
     "public-domain": "this is free and unencumbered software released into the public domain",
 }
 
+#: Words of a template that name its license; every matching block holds them.
+NAMING_WORDS = {
+    "apache": "apache", "bsd": "redistribution", "cc": "creative commons", "cc-nc": "cc by nc", "gnu": "gnu", "mit": "mit",
+    "mit-grant": "permission granted", "mpl": "mozilla", "public-domain": "public domain",
+}
+
 #: ASCII letters to lower case, digits kept, every other ASCII character to a space.
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
@@ -78,6 +84,7 @@ class TemplateIndex:
 
     def __init__(self, templates: dict[str, str], frequencies: dict[bytes, int], percent: int):
         self.sets = {label: frozenset(text.encode().split()) for label, text in templates.items()}
+        self.naming = {label: frozenset(NAMING_WORDS.get(label, "").encode().split()) & words for label, words in self.sets.items()}
         self.spans = {label: len(text.split()) for label, text in templates.items()}
         self.needed = {label: -(-len(words) * percent // 100) for label, words in self.sets.items()}
         self.prefixes: dict[bytes, list[str]] = {}
@@ -112,7 +119,7 @@ class TemplateIndex:
                 end = start + span
                 if end <= len(words) and words[end - 1] in template:
                     inside[words[end - 1]] += 1
-                if len(inside) >= self.needed[label]:
+                if len(inside) >= self.needed[label] and self.naming[label] <= inside.keys():
                     share, begin = len(inside) / len(template), start
                     if found and start < found[-1][2]:
                         last = found.pop()

@@ -1,7 +1,7 @@
 import random
 import re
 
-from feedlake.llm.license_scan import PHRASES, TEMPLATES, TemplateIndex, scan_licenses
+from feedlake.llm.license_scan import NAMING_WORDS, PHRASES, TEMPLATES, TemplateIndex, scan_licenses
 from made_texts import prose
 
 
@@ -19,7 +19,8 @@ def best_shares(words: list[str], percent: int) -> dict[str, float]:
     best = {}
     for label, template in TEMPLATES.items():
         wanted, span = set(template.split()), len(template.split())
-        share = max((len(wanted & set(words[i : i + span])) / len(wanted) for i in range(len(words))), default=0)
+        blocks = [wanted & set(words[i : i + span]) for i in range(len(words))]
+        share = max((len(b) / len(wanted) for b in blocks if b.issuperset(NAMING_WORDS[label].split())), default=0)
         if 100 * share >= percent:
             best[label] = share
     return best
@@ -62,3 +63,10 @@ def test_every_copy_of_a_notice_is_found():
     blocks = index.matches(gap + notice + gap + notice[:-1] + gap)["bsd"]
     assert [round(share, 2) for share, _, _ in blocks] == [1.0, 0.92]
     assert all(start <= at < end for (_, start, end), at in zip(blocks, (45, 99), strict=True))
+
+
+def test_a_notice_of_another_license_does_not_match():
+    index = TemplateIndex(TEMPLATES, {}, 80)
+    assert index.matches(b"released under the apache license".split()) == {}
+    assert index.matches(b"licensed under cc by 4 0".split()) == {}
+    assert list(index.matches(b"released under the mit license".split())) == ["mit"]
