@@ -6,9 +6,7 @@ so no text or token crosses the network and memory does not grow with the input.
 
 from __future__ import annotations
 
-import base64
-import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +14,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.llm.bpe import ByteEncoder
 from feedlake.session import ship_package
 
-#: How the byte-level vocabulary splits text before merging bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-END_OF_TEXT = "<|endoftext|>"
 #: Tokens that a task holds before it packs them.
 BATCH_TOKENS = 1 << 20
 #: Cost of a token by itself, and of each pair of tokens that attend to each other.
@@ -29,18 +25,6 @@ LINEAR_COST, PAIR_COST = 1.0, 1.0 / 512
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-def load_encoder(ranks_file: str) -> Callable[[str], np.ndarray]:
-    """Encodes text by a file of base64 tokens and ranks; the end-of-text mark has the next free id."""
-    import tiktoken
-
-    with open(ranks_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding(
-        os.path.basename(ranks_file), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)}
-    )
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
-
-
 def cost(lengths):
     """Linear plus quadratic cost of pieces; tokens attend only within their own piece."""
     return LINEAR_COST * lengths + PAIR_COST * lengths * lengths
@@ -160,7 +144,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = 1024, end_i
     ship_package(docs.sparkSession)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoder(ranks_file)
+        encode = ByteEncoder(ranks_file).marked
         packer = Packer(capacity, TaskContext.get().partitionId() << 36)
         held = 0
         for batch in batches:

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.llm.exact_fill import pack_whole_documents
 from feedlake.llm.html_text import extract_main_text
 from feedlake.llm.lattice_dedup import link_vectors
 from feedlake.llm.license_scan import scan_licenses
@@ -15,6 +16,7 @@ from feedlake.llm.packing import pack_documents
 from feedlake.llm.quality_rules import apply_quality_rules
 from feedlake.llm.secret_scan import KINDS, find_secrets, listed
 from feedlake.llm.source_mix import mix_sources
+from feedlake.llm.tokenizer_alignment import align_tokenizers
 from feedlake.llm.url_filter import UrlRule, filter_urls
 from feedlake.llm.warc import archive_pages
 from feedlake.session import fresh_dir
@@ -113,3 +115,17 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix by source weights takes of each document."""
     mixed = mix_sources(table(spark, folder, "documents"), SOURCE_WEIGHTS)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut each document, and how usual its pairings of their tokens are."""
+    piece_model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return align_tokenizers(table(spark, folder, "documents"), vocabulary_file(), piece_model).documents.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_lone"
+    )
+
+
+def whole_document_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of all documents in as few sequences of 1024 tokens as can be, with a checksum of each piece's ids."""
+    pieces = pack_whole_documents(table(spark, folder, "documents"), vocabulary_file())
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
