@@ -1,20 +1,25 @@
 """Live order and application states, maintained over their event streams.
 
-Every micro-batch stores its events and, for each key, the time span that they cover. Then the
-states of some keys are computed anew from all their stored events, by the same operators as in
-the batch jobs: of keys with new events, and of those whose last deadline may have passed since
-the batch before. A deadline lies at most ``longest_wait`` after an event of its key, so keys
-that have been quiet for longer stay as they are.
+The store is a table of events and one of states, both kept by key bucket (a hash of the key). A
+micro-batch adds its events, and then computes anew the states of its own keys and of those that
+still wait for a deadline, from their events in their buckets, by the same operators as in the batch
+jobs. A deadline lies at most ``longest_wait`` after an event of its key, so a key that has been
+quiet for longer stays as it is. The keys that wait are a small table of their own: no batch looks
+through all keys ever seen.
 
 An event counts however late it arrives, and one that arrives again changes nothing. No key's
 history has to fit into one task. A batch that is run again replaces its own output.
 
+What the batches wrote is folded into larger segments: ``FOLD`` batches into one, ``FOLD`` of those
+into the next, and so on. So the number of folders to read grows with the logarithm of the number of
+batches, and each row is rewritten as seldom. Folded segments may be deleted once no reader uses them.
+
 Layout below ``store``::
 
-    checkpoint/       the stream's progress
-    events/batch=N/   events of batch N
-    spans/batch=N/    first and last time of each of its keys
-    states/batch=N/   states computed after it; the latest of each key counts
+    checkpoint/                         the stream's progress
+    keys/batch=N/                       keys that batch N computed anew, with their last event time
+    events/size=S/start=N/bucket=B/     events of S batches from batch N on
+    states/size=S/start=N/bucket=B/     states computed after them; the latest of each key counts
 """
 
 from __future__ import annotations
@@ -31,18 +36,24 @@ from feedlake.functions.columns import plus_seconds, ts_literal
 from feedlake.operators import lifecycles as lc
 from feedlake.sources.tables import read_or_empty
 
-BATCH = T.StructField("batch", T.LongType())
+BATCH, BUCKET = T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType())
+#: How many segments are folded into a larger one.
+FOLD = 16
 
 
 @dataclass(frozen=True)
 class LiveLog:
-    """An event log and how the states of its keys follow from it as of a time."""
+    """An event log and how the states of its keys follow from it as of a time.
+
+    A store keeps the number of ``buckets`` that it began with; one should hold far more keys than a batch.
+    """
 
     key: str
     events: T.StructType
     states: Callable[[DataFrame, str], DataFrame]
     state: T.StructType
     longest_wait: int
+    buckets: int = 16
 
 
 ORDERS = LiveLog(
@@ -101,35 +112,81 @@ def run_batches(
     stream.option("checkpointLocation", f"{store}/checkpoint").trigger(availableNow=True).start().awaitTermination()
 
 
+def segments(through: int) -> list[tuple[int, int]]:
+    """(size, start) of the largest folded segments that together hold all batches from 0 to `through`."""
+    found, start = [], 0
+    while start <= through:
+        size = 1
+        while start % (size * FOLD) == 0 and start + size * FOLD <= through + 1:
+            size *= FOLD
+        found.append((size, start))
+        start += size
+    return found
+
+
+def write_segment(rows: DataFrame, table: str, size: int, start: int) -> None:
+    path = f"{table}/size={size}/start={start}"
+    rows.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+
+
+def read_segments(spark: SparkSession, table: str, schema: T.StructType, parts: list[tuple[int, int]]) -> DataFrame:
+    """Rows of some segments, with their ``bucket``."""
+    paths = [f"{table}/size={size}/start={start}" for size, start in parts]
+    return spark.read.schema(T.StructType([*schema.fields, BUCKET])).option("basePath", table).parquet(*paths)
+
+
+def fold(spark: SparkSession, table: str, schema: T.StructType, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge the segments that batch `batch_id` completes."""
+    size = FOLD
+    while (batch_id + 1) % size == 0:
+        start = batch_id + 1 - size
+        parts = [(size // FOLD, start + i * size // FOLD) for i in range(FOLD)]
+        write_segment(merge(read_segments(spark, table, schema, parts)), table, size, start)
+        size *= FOLD
+
+
+def latest_states(log: LiveLog, rows: DataFrame) -> DataFrame:
+    """Of each key the state that the latest batch computed."""
+    others = [c for c in rows.columns if c != log.key]
+    return rows.groupBy(log.key).agg(F.max_by(F.struct(*others), "batch").alias("latest")).select(log.key, "latest.*")
+
+
+def changed_keys(spark: SparkSession, log: LiveLog, store: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Keys of a batch and those that waited for a deadline before it: ``changed_key``, ``last_ts`` and ``bucket``."""
+    schema = T.StructType([T.StructField("changed_key", T.StringType()), T.StructField("last_ts", T.TimestampType()), BUCKET])
+    keys = batch.select(F.col(log.key).alias("changed_key"), F.col("ts").alias("last_ts"), "bucket")
+    if batch_id > 0:
+        before = spark.read.schema(schema).parquet(f"{store}/keys/batch={batch_id - 1}")
+        now = before.agg(F.max("last_ts").cast("string")).first()[0]
+        if now is not None:
+            keys = keys.unionByName(before.where(plus_seconds("last_ts", log.longest_wait) > ts_literal(now)))
+    path = f"{store}/keys/batch={batch_id}"
+    keys.groupBy("changed_key", "bucket").agg(F.max("last_ts").alias("last_ts")).write.mode("overwrite").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def bucket_events(spark: SparkSession, log: LiveLog, store: str, keys: DataFrame, batch_id: int) -> DataFrame:
+    """All events through a batch in the buckets of some keys."""
+    buckets = [row.bucket for row in keys.select("bucket").distinct().collect()]
+    parts = [*segments(batch_id - 1), (1, batch_id)]
+    return read_segments(spark, f"{store}/events", log.events, parts).where(F.col("bucket").isin(buckets)).drop("bucket")
+
+
 def update_states(spark: SparkSession, log: LiveLog, store: str, batch: DataFrame, batch_id: int) -> None:
     """Store a batch's events and the states that change with them."""
-    part = f"batch={batch_id}"
-    batch.write.mode("overwrite").parquet(f"{store}/events/{part}")
-    added = spark.read.schema(log.events).parquet(f"{store}/events/{part}")
-    added.groupBy(log.key).agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")).write.mode("overwrite").parquet(
-        f"{store}/spans/{part}"
-    )
-
-    span = T.StructType().add(log.key, "string").add("first_ts", "timestamp").add("last_ts", "timestamp")
-    spans = read_batches(spark, f"{store}/spans", span).where(F.col("batch") <= batch_id)
-    earlier = F.when(F.col("batch") < batch_id, F.col("last_ts"))
-    before, now = spans.agg(F.max(earlier).cast("string"), F.max("last_ts").cast("string")).first()
+    bucket = F.pmod(F.xxhash64(log.key), F.lit(log.buckets)).cast("int")
+    write_segment(batch.withColumn("bucket", bucket), f"{store}/events", 1, batch_id)
+    keys = changed_keys(spark, log, store, read_segments(spark, f"{store}/events", log.events, [(1, batch_id)]), batch_id)
+    # The key with the latest event always waits, so this is the latest time of all batches.
+    now = keys.agg(F.max("last_ts").cast("string")).first()[0]
     if now is None:
-        return
-    keys = spans.groupBy(F.col(log.key).alias("changed_key")).agg(
-        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.max("batch").alias("latest")
-    )
-    changed = F.col("latest") == batch_id
-    if before is not None:
-        changed |= plus_seconds("last_ts", log.longest_wait) > ts_literal(before)
-    keys = keys.where(changed)
-    # Files of other times are skipped: the keys' events all lie in this range.
-    low, high = keys.agg(F.min("first_ts").cast("string"), F.max("last_ts").cast("string")).first()
-    events = read_batches(spark, f"{store}/events", log.events).where(
-        (F.col("batch") <= batch_id) & F.col("ts").between(ts_literal(low), ts_literal(high))
-    )
-    history = events.join(keys, F.col(log.key).eqNullSafe(F.col("changed_key")), "left_semi").drop("batch")
-    log.states(history, now).write.mode("overwrite").parquet(f"{store}/states/{part}")
+        states = spark.createDataFrame([], log.state)
+    else:
+        same_key = F.col(log.key).eqNullSafe(F.col("changed_key"))
+        states = log.states(bucket_events(spark, log, store, keys, batch_id).join(keys, same_key, "left_semi"), now)
+    write_segment(states.withColumns({"batch": F.lit(batch_id).cast("long"), "bucket": bucket}), f"{store}/states", 1, batch_id)
+    fold(spark, f"{store}/events", log.events, batch_id, lambda events: events)
+    fold(spark, f"{store}/states", T.StructType([*log.state.fields, BATCH]), batch_id, lambda rows: latest_states(log, rows))
 
 
 def run_live(spark: SparkSession, log: LiveLog, source: str, store: str, max_files_per_trigger: int | None = None) -> None:
@@ -143,6 +200,9 @@ def run_live(spark: SparkSession, log: LiveLog, source: str, store: str, max_fil
 
 def live_states(spark: SparkSession, log: LiveLog, store: str) -> DataFrame:
     """The current state of every key, as of the latest event time seen."""
-    rows = read_batches(spark, f"{store}/states", log.state)
-    others = [c for c in log.state.fieldNames() if c != log.key]
-    return rows.groupBy(log.key).agg(F.max_by(F.struct(*others), "batch").alias("latest")).select(log.key, "latest.*")
+    batches = read_batches(spark, f"{store}/keys", T.StructType()).agg(F.max("batch")).first()[0]
+    through = -1 if batches is None else batches
+    if through < 0:
+        return spark.createDataFrame([], log.state)
+    rows = read_segments(spark, f"{store}/states", T.StructType([*log.state.fields, BATCH]), segments(through))
+    return latest_states(log, rows).select(*log.state.fieldNames())
