@@ -78,6 +78,18 @@ LANDED_PAGE = T.StructType(
     ]
 )
 
+PULL_REQUEST = T.StructType(
+    [
+        T.StructField("pull_id", T.LongType()),
+        T.StructField("integration", T.LongType()),
+        T.StructField("requested_at", T.TimestampType()),
+        T.StructField("from_at", T.TimestampType()),
+        T.StructField("to_at", T.TimestampType()),
+        T.StructField("pages", T.IntegerType()),
+        T.StructField("error", T.StringType()),
+    ]
+)
+
 CHAT_UPDATE = T.StructType(
     [
         T.StructField("update_id", T.LongType()),
@@ -211,6 +223,7 @@ TABLES = {
     "feed_topic": FEED_TOPIC,
     "puller_state": PULLER_STATE,
     "landed_page": LANDED_PAGE,
+    "pull_request": PULL_REQUEST,
     "chat_update": CHAT_UPDATE,
     "setup_event": SETUP_EVENT,
     "order_event": ORDER_EVENT,

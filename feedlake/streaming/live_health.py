@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from feedlake import schemas
 from feedlake.operators import rollouts as ro
-from feedlake.streaming.live_states import read_batches, run_batches
+from feedlake.streaming.segments import file_stream, read_batches, run_batches
 
 SAMPLE = T.StructType().add("ts", "timestamp").add("aspect_pos", "integer").add("message", "string")
 FAILURE = T.StructType().add("rollout_id", "long").add("position", "integer").add("service_id", "string").add("first", SAMPLE)
@@ -33,7 +33,7 @@ def run_live_health(
         news = found.join(known, SERVICE, "left").where(F.col("known").isNull() | (F.col("first") < F.col("known")))
         news.select(*FAILURE.fieldNames()).write.mode("overwrite").parquet(f"{store}/failures/batch={batch_id}")
 
-    run_batches(spark, source, schemas.TRAFFIC_SAMPLE, store, process, max_files_per_trigger)
+    run_batches(file_stream(spark, source, schemas.TRAFFIC_SAMPLE, max_files_per_trigger), store, process)
 
 
 def live_failures(spark: SparkSession, store: str) -> DataFrame:

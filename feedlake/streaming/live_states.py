@@ -10,10 +10,6 @@ through all keys ever seen.
 An event counts however late it arrives, and one that arrives again changes nothing. No key's
 history has to fit into one task. A batch that is run again replaces its own output.
 
-What the batches wrote is folded into larger segments: ``FOLD`` batches into one, ``FOLD`` of those
-into the next, and so on. So the number of folders to read grows with the logarithm of the number of
-batches, and each row is rewritten as seldom. Folded segments may be deleted once no reader uses them.
-
 Layout below ``store``::
 
     checkpoint/                         the stream's progress
@@ -34,11 +30,8 @@ from pyspark.sql import types as T
 from feedlake import schemas
 from feedlake.functions.columns import plus_seconds, ts_literal
 from feedlake.operators import lifecycles as lc
-from feedlake.sources.tables import read_or_empty
+from feedlake.streaming.segments import BATCH, BUCKET, file_stream, fold, read_batches, read_segments, run_batches, segments, write_segment
 
-BATCH, BUCKET = T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType())
-#: How many segments are folded into a larger one.
-FOLD = 16
 
 
 @dataclass(frozen=True)
@@ -95,56 +88,6 @@ APPLICATIONS = LiveLog(
 )
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """What all batches stored in a folder, with their ids in ``batch``."""
-    return read_or_empty(spark, path, T.StructType([*schema.fields, BATCH]))
-
-
-def run_batches(
-    spark: SparkSession, source: str, schema: T.StructType, store: str, process: Callable[[DataFrame, int], None],
-    max_files_per_trigger: int | None = None,
-) -> None:
-    """Hand every unseen file of a log folder (or glob) to ``process``, batch by batch, then stop."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    stream = reader.parquet(source).writeStream.foreachBatch(process)
-    stream.option("checkpointLocation", f"{store}/checkpoint").trigger(availableNow=True).start().awaitTermination()
-
-
-def segments(through: int) -> list[tuple[int, int]]:
-    """(size, start) of the largest folded segments that together hold all batches from 0 to `through`."""
-    found, start = [], 0
-    while start <= through:
-        size = 1
-        while start % (size * FOLD) == 0 and start + size * FOLD <= through + 1:
-            size *= FOLD
-        found.append((size, start))
-        start += size
-    return found
-
-
-def write_segment(rows: DataFrame, table: str, size: int, start: int) -> None:
-    path = f"{table}/size={size}/start={start}"
-    rows.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
-
-
-def read_segments(spark: SparkSession, table: str, schema: T.StructType, parts: list[tuple[int, int]]) -> DataFrame:
-    """Rows of some segments, with their ``bucket``."""
-    paths = [f"{table}/size={size}/start={start}" for size, start in parts]
-    return spark.read.schema(T.StructType([*schema.fields, BUCKET])).option("basePath", table).parquet(*paths)
-
-
-def fold(spark: SparkSession, table: str, schema: T.StructType, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
-    """Merge the segments that batch `batch_id` completes."""
-    size = FOLD
-    while (batch_id + 1) % size == 0:
-        start = batch_id + 1 - size
-        parts = [(size // FOLD, start + i * size // FOLD) for i in range(FOLD)]
-        write_segment(merge(read_segments(spark, table, schema, parts)), table, size, start)
-        size *= FOLD
-
-
 def latest_states(log: LiveLog, rows: DataFrame) -> DataFrame:
     """Of each key the state that the latest batch computed."""
     others = [c for c in rows.columns if c != log.key]
@@ -195,7 +138,7 @@ def run_live(spark: SparkSession, log: LiveLog, source: str, store: str, max_fil
     def process(batch: DataFrame, batch_id: int) -> None:
         update_states(spark, log, store, batch, batch_id)
 
-    run_batches(spark, source, log.events, store, process, max_files_per_trigger)
+    run_batches(file_stream(spark, source, log.events, max_files_per_trigger), store, process)
 
 
 def live_states(spark: SparkSession, log: LiveLog, store: str) -> DataFrame:
