@@ -4,7 +4,9 @@ The pick is a top-k per integration. ``dense_rank`` over an ordering that
 covers every lake column ranks distinct rows, so exact repeats share a rank and
 the plan needs no full ``distinct`` shuffle: Spark inserts a partial
 ``WindowGroupLimit`` before the exchange, so a hot integration sends at most k
-ranks (plus their repeats) per input partition.
+ranks (plus their repeats) per input partition. The pick runs twice: first among
+the rows of some input partitions each, which spreads the repeats of one row over
+many tasks and collapses them there, then among the picks of these.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from feedlake.functions.columns import date_literal
 from feedlake.schemas import LAKE_COLUMNS
 
 PICK_COLUMNS = ["integration", "rank", "topic", "title", "description", "url", "for_date", "content_type"]
+# Tasks that the repeats of one row are spread over at most.
+REPEAT_TASKS = 1024
 
 
 def for_date(items: DataFrame, date: dt.date | str) -> DataFrame:
@@ -48,11 +52,16 @@ def top_items(
     items: DataFrame, k: int = 5, newest_first: bool = False, within: tuple[str, ...] = ("pulled_date", "integration")
 ) -> DataFrame:
     """Ranks 1..k of distinct items per (pulled_date, integration), or per the columns ``within``."""
-    w = Window.partitionBy(*within).orderBy(*pick_order(newest_first))
-    ranked = items.withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= k)
-    # Rows sharing a rank are exact repeats; keep one. The window's partitioning
-    # already clusters by the key, so this adds no exchange.
-    return ranked.dropDuplicates([*within, "rank"])
+
+    def picked(rows: DataFrame, group: list[str]) -> DataFrame:
+        w = Window.partitionBy(*group).orderBy(*pick_order(newest_first))
+        ranked = rows.withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= k)
+        # Rows sharing a rank are exact repeats; keep one. The window's partitioning
+        # already clusters by the key, so this adds no exchange.
+        return ranked.dropDuplicates([*group, "rank"])
+
+    parts = items.withColumn("_part", F.spark_partition_id() % REPEAT_TASKS)
+    return picked(picked(parts, [*within, "_part"]).drop("rank", "_part"), list(within))
 
 
 def recommend(items: DataFrame, date: dt.date | str, k: int = 5, newest_first: bool = False) -> DataFrame:

@@ -62,6 +62,16 @@ def test_null_and_empty_description_both_stay_and_repeats_collapse(spark):
     assert [(p.rank, p.topic, p.description) for p in picks] == [(1, "t", ""), (2, "t", ""), (3, "t2", "")]
 
 
+def test_repeats_of_a_hot_row_are_spread_and_collapse(spark):
+    day = dt.date(2024, 1, 15)
+    row = (day, 1, "t", "hot", None, "u", dt.datetime(2024, 1, 15, 8), "Text")
+    items = _items(spark, [row]).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(20_000)))).repartition(16).drop("n")
+    picks = rec.recommend(items, day)
+    assert [(p.rank, p.title) for p in picks.collect()] == [(1, "hot")]
+    text = picks._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("SPARK_PARTITION_ID") == 1 and text.count("Window [dense_rank") == 2
+
+
 def test_other_pull_dates_are_ignored(spark):
     day = dt.date(2024, 1, 15)
     rows = [(dt.date(2024, 1, 14), 1, None, "old", None, "u", dt.datetime(2024, 1, 1), "Video")]
