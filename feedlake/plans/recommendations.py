@@ -121,14 +121,14 @@ def lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lake(spark, table_path(data_dir, "content_item"))
 
 
-def recommend_for_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_for_date(spark: SparkSession, data_dir: str, date: dt.date = DAY) -> DataFrame:
     """The five oldest distinct items of each integration pulled on the day."""
-    return rec.recommend(lake(spark, data_dir), DAY)
+    return rec.recommend(lake(spark, data_dir), date)
 
 
-def items_for_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def items_for_date(spark: SparkSession, data_dir: str, date: dt.date = DAY) -> DataFrame:
     """Every lake row pulled on the day, repeats kept."""
-    return rec.for_date(lake(spark, data_dir), DAY)
+    return rec.for_date(lake(spark, data_dir), date)
 
 
 def dedupe_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,9 +136,9 @@ def dedupe_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.dedupe(lake(spark, data_dir))
 
 
-def items_with_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+def items_with_owner(spark: SparkSession, data_dir: str, date: dt.date = DAY) -> DataFrame:
     """The day's picks with their owner; picks without an existing owner are dropped."""
-    picks = rec.recommend(lake(spark, data_dir), DAY)
+    picks = rec.recommend(lake(spark, data_dir), date)
     owned = st.with_owner(picks, read_table(spark, data_dir, "feed_integration"), read_table(spark, data_dir, "subscriber"))
     return owned.select("owner", *rec.PICK_COLUMNS)
 
@@ -163,12 +163,12 @@ def ensure_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return headers
 
 
-def append_recommendation_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_recommendation_items(spark: SparkSession, data_dir: str, date: dt.date = DAY) -> DataFrame:
     """The day's owned picks applied in two runs: each pick stored twice under one header."""
     root = fresh_dir(spark, "append")
     headers = spark.createDataFrame([], schemas.HEADER)
     for run in (1, 2):
-        owned = _owned_picks(spark, data_dir, DAY)
+        owned = _owned_picks(spark, data_dir, date)
         st.ensure_headers(headers, owned).write.parquet(f"{root}/headers/v{run}")
         headers = spark.read.schema(schemas.HEADER).parquet(f"{root}/headers/v{run}")
         st.append_items(owned, headers).write.parquet(f"{root}/items/run={run}")
@@ -187,11 +187,11 @@ def append_recommendation_items(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def processing_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def processing_results(spark: SparkSession, data_dir: str, date: dt.date = DAY) -> DataFrame:
     """Rows inserted per picked integration for the day; zero without an owner."""
-    picks = rec.recommend(lake(spark, data_dir), DAY)
+    picks = rec.recommend(lake(spark, data_dir), date)
     owned = st.with_owner(picks, read_table(spark, data_dir, "feed_integration"), read_table(spark, data_dir, "subscriber"))
-    return st.processing_results(picks, owned, DAY)
+    return st.processing_results(picks, owned, date)
 
 
 def run_report_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,12 +201,12 @@ def run_report_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_run_report(spark, root, RUN_ID).unionByName(read_run_report(spark, root, "run-2"))
 
 
-def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_counts(spark: SparkSession, data_dir: str, date: dt.date = DAY) -> DataFrame:
     """Input rows and recommendations of the lake read as one batch, counted during the write."""
     seen, picked = Observation("input"), Observation("picks")
     items = lake(spark, data_dir).observe(seen, F.count(F.lit(1)).alias("rows"))
     path = fresh_dir(spark, "picks")
-    rec.recommend(items, DAY).observe(picked, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    rec.recommend(items, date).observe(picked, F.count(F.lit(1)).alias("rows")).write.parquet(path)
     return spark.createDataFrame([(0, seen.get["rows"], picked.get["rows"])], BATCH_COUNTS)
 
 
@@ -278,9 +278,9 @@ def run_store(spark: SparkSession, data_dir: str, date=DAY, run_id: str = RUN_ID
     )
 
 
-def recommend_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_run(spark: SparkSession, data_dir: str, date: dt.date = DAY, run_id: str = RUN_ID) -> DataFrame:
     """The incremental job for the day: the items it stored, with owner, date and rank."""
-    store = run_store(spark, data_dir)
+    store = run_store(spark, data_dir, date, run_id)
     return store.stored_items(spark).select(
         "owner", "integration", "for_date", "rank", "topic", "title", "description", "url", "content_type"
     )

@@ -9,10 +9,13 @@ nothing, while several checkpoints can share one store.
 
 Layout below ``store``::
 
-    headers/stream=S/batch=N/   header rows created by batch N of stream S
-    items/stream=S/batch=N/     item rows stored by it
-    counts/stream=S/batch=N/    its input rows and recommendations
+    headers/for_date=D/stream=S/batch=N/   header rows created by batch N of stream S
+    items/for_date=D/stream=S/batch=N/     item rows stored by it
+    feeds/for_date=D/                      feed views of the day, for whoever delivers them
+    counts/stream=S/batch=N/               its input rows and recommendations
     reports/<run_id>/stream=S/batch=N/*.json
+
+A batch and a delivery read the folders of their own date only.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlake import schemas
+from feedlake.operators import digest
 from feedlake.operators import recommend as rec
 from feedlake.operators import store as st
 from feedlake.sources.lake import read_lake
@@ -34,7 +38,8 @@ from feedlake.sources.tables import read_or_empty
 
 BATCH_KEY = [T.StructField("stream", T.StringType()), T.StructField("batch", T.LongType())]
 BATCHED_HEADER = T.StructType(schemas.HEADER.fields + BATCH_KEY)
-BATCHED_ITEM = T.StructType(schemas.ITEM.fields + BATCH_KEY)
+BATCHED_ITEM = T.StructType([*schemas.ITEM.fields, schemas.HEADER["for_date"], *BATCH_KEY])
+FEED_VIEW = T.StructType([schemas.HEADER["owner"], *schemas.FEED.fields, schemas.HEADER["for_date"]])
 BATCH_COUNTS = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
@@ -70,11 +75,27 @@ class RecommendationStore:
     def reports_path(self) -> str:
         return f"{self.root}/reports"
 
-    def headers(self, spark: SparkSession) -> DataFrame:
-        return read_or_empty(spark, self.headers_path, BATCHED_HEADER)
+    @property
+    def feeds_path(self) -> str:
+        return f"{self.root}/feeds"
+
+    def headers(self, spark: SparkSession, date: dt.date | str | None = None) -> DataFrame:
+        """Headers of one date, or of all."""
+        return _of_date(read_or_empty(spark, self.headers_path, BATCHED_HEADER), date)
+
+    def items(self, spark: SparkSession, date: dt.date | str | None = None) -> DataFrame:
+        """Items stored under the headers of one date, or of all."""
+        return _of_date(read_or_empty(spark, self.items_path, BATCHED_ITEM), date).drop("for_date")
 
-    def items(self, spark: SparkSession) -> DataFrame:
-        return read_or_empty(spark, self.items_path, BATCHED_ITEM)
+    def feeds(self, spark: SparkSession, date: dt.date | str | None = None) -> DataFrame:
+        """Feed views of one date, or of all, as they were last refreshed."""
+        views = _of_date(read_or_empty(spark, self.feeds_path, FEED_VIEW), date)
+        return views.select("owner", "integration", "type", "for_date", "items")
+
+    def refresh_feeds(self, spark: SparkSession, integrations: DataFrame, date: dt.date | str) -> None:
+        """Rewrite the feed views of one date from its headers and items; those of other dates stay."""
+        views = digest.feed_views(self.headers(spark, date), self.items(spark, date), integrations)
+        views.drop("for_date").write.mode("overwrite").parquet(f"{self.feeds_path}/for_date={date}")
 
     def counts(self, spark: SparkSession) -> DataFrame:
         return read_or_empty(spark, self.counts_path, BATCH_COUNTS)
@@ -88,6 +109,10 @@ class RecommendationStore:
         return self.items(spark).join(headers, "recommendation", "inner")
 
 
+def _of_date(rows: DataFrame, date: dt.date | str | None) -> DataFrame:
+    return rows if date is None else rows.where(F.col("for_date") == F.lit(str(date)).cast("date"))
+
+
 def process_batch(
     batch: DataFrame,
     batch_id: int,
@@ -115,15 +140,16 @@ def process_batch(
     picks = spark.read.parquet(picks_path)
 
     owned = st.with_owner(picks, integrations, subscribers)
-    of_date = store.headers(spark).where(F.col("for_date") == F.lit(date).cast("date"))
-    earlier = of_date.where((F.col("stream") != stream_id) | (F.col("batch") < batch_id))
+    day = f"for_date={date}/{part}"
+    earlier = store.headers(spark, date).where((F.col("stream") != stream_id) | (F.col("batch") < batch_id))
     created = st.new_headers(earlier, owned)
-    created.write.mode("overwrite").parquet(f"{store.headers_path}/{part}")
-    headers = earlier.select(*schemas.HEADER.fieldNames()).unionByName(spark.read.schema(schemas.HEADER).parquet(f"{store.headers_path}/{part}"))
+    created.drop("for_date").write.mode("overwrite").parquet(f"{store.headers_path}/{day}")
+    added = spark.read.schema(schemas.HEADER).option("basePath", store.headers_path).parquet(f"{store.headers_path}/{day}")
+    headers = earlier.unionByName(added, allowMissingColumns=True).select(*schemas.HEADER.fieldNames())
     items = st.append_items(owned, headers)
-    items.write.mode("overwrite").parquet(f"{store.items_path}/{part}")
+    items.write.mode("overwrite").parquet(f"{store.items_path}/{day}")
 
-    stored = spark.read.parquet(f"{store.items_path}/{part}").join(
+    stored = spark.read.parquet(f"{store.items_path}/{day}").join(
         headers.select(F.col("id").alias("recommendation"), "integration"), "recommendation"
     )
     write_run_report(st.processing_results(picks, stored, date), store.reports_path, run_id, part)

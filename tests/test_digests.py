@@ -1,10 +1,13 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedlake.operators import digest
 from feedlake.plans import digests as plan
-from oracle import assert_same
+from feedlake.sources.tables import read_table, table_path
+from feedlake.streaming.recommend_job import run_incremental
+from oracle import assert_same, spark_rows
 
 
 @pytest.mark.parametrize(
@@ -77,3 +80,23 @@ def test_delivery_ticks_follow_the_publish_window(spark):
         "c": day + dt.timedelta(minutes=30),
         "d": day + dt.timedelta(hours=23, minutes=45),
     }
+
+
+def test_deliveries_read_a_kept_store_by_date(spark, small_dir):
+    """Feeds of two days in one store: a refresh rewrites its own day only, and a delivery starts no stream."""
+    days = [dt.date(2024, 1, 14), plan.DAY]
+    store = plan.feed_store(spark, small_dir, days[1])
+    tables = [read_table(spark, small_dir, name) for name in ("feed_integration", "subscriber")]
+    lake = table_path(small_dir, "content_item")
+    run_incremental(spark, lake, *tables, store.root, f"{store.root}-earlier", days[0], "run", timeout_seconds=None)
+    files = lambda: set(store.feeds(spark, days[1]).select(F.input_file_name()).distinct().toPandas().iloc[:, 0])
+    before = files()
+    store.refresh_feeds(spark, tables[0], days[0])
+    assert files() == before and {r.for_date for r in store.feeds(spark).select("for_date").distinct().collect()} == set(days)
+
+    fresh = spark_rows(plan.deliver_digests(spark, small_dir))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(plan, "run_store", None)
+        assert spark_rows(plan.deliver_digests(spark, small_dir, store=store)) == fresh
+        other = plan.feed_totals(spark, small_dir, days[0], store)
+    assert spark_rows(other) == spark_rows(plan.feed_totals(spark, small_dir, days[0]))
