@@ -2,28 +2,30 @@
 
 One model is learned from URLs that a rule allows, one from those that a rule blocks. Both
 predict each character from up to ORDER characters before it, longer contexts backing off
-smoothly to shorter ones. A URL is blocked if its log-likelihood under the first model, less
+smoothly to shorter ones. Counts are exact and kept in a table that grows with the URLs; only the
+contexts of URLs to judge are looked up in it. A URL is blocked if its log-likelihood under the first model, less
 that under the second, falls per character below a cutoff. That is zero, or as far below it as
 needed for few of the allowed URLs held out of the learning to be blocked.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.tokens import mix
+from feedlake.llm.components import broadcast_if_small, written
 from feedlake.session import ship_package
 
 #: Characters of context at most.
 ORDER = 5
-#: Counters of each model; contexts share them by hash, so that a model's size is fixed.
-SLOTS = 1 << 18
+#: Bits of a symbol: 0 before the text, 1 to 256 for a byte, 257 for the end. A gram of up to ORDER + 1
+#: symbols is one number, with its length above the symbols, so that different grams never share a count.
+SYMBOL_BITS, END = 9, 257
 #: Weight of the shorter context's prediction, as a number of seen characters.
 BACK_OFF = 2.0
 #: One in so many rule-judged URLs is held out to set the cutoff.
@@ -56,51 +58,47 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(F.regexp_extract(after, r"^[^/?#]*", 0), upper, lower), F.regexp_extract(after, r"^[^/?#]*([^?#]*)", 1)
 
 
-def context_slots(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Counters of each place's character in its contexts of 0 to ORDER characters, and of the contexts.
+def text_grams(texts: pd.Series) -> pd.Series:
+    """For each byte of a text and its end, the gram of ORDER symbols before it and itself."""
+    grams = []
+    for text in texts:
+        symbols = np.zeros(ORDER + len(text.encode()) + 1, np.int64)
+        symbols[ORDER:-1] = np.frombuffer(text.encode(), np.uint8)
+        symbols[ORDER:-1] += 1
+        symbols[-1] = END
+        windows = np.lib.stride_tricks.sliding_window_view(symbols, ORDER + 1)
+        grams.append((windows << np.arange(ORDER, -1, -1) * SYMBOL_BITS).sum(axis=1))
+    return pd.Series(grams)
 
-    Both have a row for each length of context and a column for each character and the end.
-    """
-    codes = np.zeros(ORDER + len(text.encode()) + 1, np.uint64)
-    codes[ORDER:-1] = np.frombuffer(text.encode(), np.uint8)
-    grams = [mix(codes + np.uint64(1))]
-    for back in range(1, ORDER + 1):
-        earlier = np.concatenate((np.zeros(back, np.uint64), codes[:-back]))
-        grams.append(mix(grams[-1] * np.uint64(0x9E3779B97F4A7C15) + earlier + np.uint64(back)))
-    contexts = [np.zeros(len(codes) - ORDER, np.uint64), *(g[ORDER - 1 : -1] for g in grams[:-1])]
-    slots = lambda rows, salt: (mix(np.stack(rows) ^ np.uint64(salt)) % np.uint64(SLOTS)).astype(np.int64)
-    return slots([g[ORDER:] for g in grams], 1), slots(contexts, 2)
-
-
-def log_likelihood(counts: np.ndarray, text: str) -> float:
-    """Mean natural logarithm of the predicted probability of each byte and of the end."""
-    seen, contexts = (counts[slots] for slots in context_slots(text))
-    predicted = np.full(seen.shape[1], 1 / 256)
-    for in_context, of_context in zip(seen, contexts, strict=True):
-        predicted = (in_context + BACK_OFF * predicted) / (of_context + BACK_OFF)
-    return float(np.log(predicted).mean())
-
-
-def learn_counts(urls: DataFrame) -> np.ndarray:
-    """Counters of both models, shape (2, SLOTS), from urls with text and allow (true or false).
-
-    Every URL is counted. Tasks add up their own counters first, so at most 2 * SLOTS numbers
-    from each are shuffled and 2 * SLOTS come back.
+
+def each_order(grams: DataFrame) -> DataFrame:
+    """Rows of grams of all symbols, once for each length of context: ``key`` ends in the character, ``context`` lacks it."""
+    orders = grams.withColumn("order", F.explode(F.array(*map(F.lit, range(ORDER + 1)))))
+    symbols = f"(gram & (shiftleft(1L, (order + 1) * {SYMBOL_BITS}) - 1))"
+    length = f"shiftleft(order + 1L, {(ORDER + 1) * SYMBOL_BITS})"
+    return orders.withColumns({"key": F.expr(f"{length} | {symbols}"), "context": F.expr(f"{length} | shiftright({symbols}, {SYMBOL_BITS})")})
+
+
+def gram_scores(learned: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Predictions for each wanted gram: ``allowed`` and ``blocked``, the probability of its last character after the others.
+
+    learned has gram, allow and times, for each character of the URLs to learn from; wanted has gram, without repeats.
     """
+    times = lambda allow: F.sum(F.when(F.col("allow") == allow, F.col("times")).otherwise(0))
+    counted = learned.groupBy("gram").agg(times(True).alias("n_allowed"), times(False).alias("n_blocked"))
+    counted = written(each_order(counted), "url-grams")
+    added = lambda column: counted.groupBy(column).agg(F.sum("n_allowed").alias(f"{column}_allowed"), F.sum("n_blocked").alias(f"{column}_blocked"))
+    seen = each_order(wanted)
+    for column in ("key", "context"):
+        seen = seen.join(broadcast_if_small(added(column), "url-counts"), column, "left")
+    names = [f"{column}_{side}" for column in ("key", "context") for side in ("allowed", "blocked")]
+    steps = F.array_sort(F.collect_list(F.struct("order", *(F.coalesce(n, F.lit(0)).alias(n) for n in names)))).alias("steps")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 * SLOTS, np.int64)
-        for batch in batches:
-            for text, allow in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                for slots in context_slots(text):
-                    np.add.at(counts, slots.ravel() + SLOTS * allow, 1)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["slot", "n"])
+    def predicted(side: str) -> Column:
+        smoothed = lambda shorter, step: (step[f"key_{side}"] + BACK_OFF * shorter) / (step[f"context_{side}"] + BACK_OFF)
+        return F.aggregate("steps", F.lit(1.0 / END), smoothed).alias(side)
 
-    total = np.zeros(2 * SLOTS, np.int64)
-    found = urls.select("text", "allow").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    total[found["slot"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    return total.reshape(2, SLOTS)
+    return seen.groupBy("gram").agg(steps).select("gram", predicted("allowed"), predicted("blocked"))
 
 
 def filter_urls(pages: DataFrame, rules: list[UrlRule], false_blocks: float = 0.01) -> DataFrame:
@@ -113,36 +111,33 @@ def filter_urls(pages: DataFrame, rules: list[UrlRule], false_blocks: float = 0.
     rules allow no URL at all, there is nothing to compare with and all others are allowed. The
     rules are written into the plan, so they should be few.
     """
-    spark = pages.sparkSession
-    ship_package(spark)
+    ship_package(pages.sparkSession)
     host, path = url_parts(F.col("url").cast("string"))
     parts = pages.select(F.col("page_id").cast("long"), host.alias("host"), path.alias("path"))
     longest_first = sorted(rules, key=lambda r: (-len(r.name), r.name))
     first = F.coalesce(*(F.when(r.fits(), F.struct(F.lit(r.name).alias("name"), F.lit(r.allow).alias("allow"))) for r in longest_first))
     judged = parts.withColumn("rule", first).withColumn("text", F.concat("host", "path"))
 
-    known = judged.where("rule is not null").select("text", F.col("rule.allow").alias("allow"))
+    # Equal texts are learned from as often as they occur, but scored once.
     held_out = F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0
-    model = spark.sparkContext.broadcast(learn_counts(known.where(~held_out)))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, allow = model.value
-        for batch in batches:
-            texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
-            scores = [None if t is None else log_likelihood(allow, t) - log_likelihood(block, t) for t in texts]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=[*batch.schema.names, "score"])
+    texts = judged.groupBy("text").agg(F.first("rule").alias("rule"), F.count("*").alias("times"))
+    texts = written(texts.withColumns({"held_out": held_out, "grams": F.pandas_udf(text_grams, "array<long>")("text")}), "url-texts")
+    known = texts.where("rule is not null and not held_out").select(F.explode("grams").alias("gram"), F.col("rule.allow").alias("allow"), "times")
+    scored = texts.where("rule is null or (held_out and rule.allow)").select("text", "rule", "times", F.explode("grams").alias("gram"))
+    scores = broadcast_if_small(gram_scores(known, scored.select("gram").distinct()), "gram-scores")
+    difference = F.avg(F.log("allowed") - F.log("blocked")).alias("score")
+    scored = written(scored.join(scores, "gram").groupBy("text").agg(difference, F.first("rule").alias("rule"), F.first("times").alias("times")), "url-scores")
 
     steps = (
-        known.where(held_out & F.col("allow")).select("text").mapInArrow(score, "text string, score double")
-        .groupBy(F.floor(F.col("score") / SCORE_STEP).alias("step")).count().orderBy("step").collect()
+        scored.where("rule is not null").groupBy(F.floor(F.col("score") / SCORE_STEP).alias("step")).agg(F.sum("times").alias("n"))
+        .orderBy("step").collect()
     )  # one row for each step between the least and largest score
-    cutoff, budget = 0.0 if steps else -np.inf, false_blocks * sum(row["count"] for row in steps)
+    cutoff, budget = 0.0 if steps else -math.inf, false_blocks * sum(row.n for row in steps)
     for row in steps:
-        budget -= row["count"]
+        budget -= row.n
         if budget < 0:
             cutoff = min(cutoff, row.step * SCORE_STEP)
             break
-    open_text = judged.withColumn("text", F.when(F.col("rule").isNull(), F.col("text")))
-    schema = "page_id long, host string, path string, rule struct<name: string, allow: boolean>, text string, score double"
+    found = judged.join(scored.where("rule is null").select("text", "score"), "text", "left")
     allow = F.coalesce("rule.allow", F.col("score") >= F.lit(float(cutoff)))
-    return open_text.mapInArrow(score, schema).select("page_id", "host", "path", F.col("rule.name").alias("rule"), "score", allow.alias("allow"))
+    return found.select("page_id", "host", "path", F.col("rule.name").alias("rule"), "score", allow.alias("allow"))

@@ -1,8 +1,8 @@
 import random
 
-import numpy as np
+import pytest
 
-from feedlake.llm.url_filter import UrlRule, context_slots, filter_urls, log_likelihood
+from feedlake.llm.url_filter import END, ORDER, UrlRule, filter_urls, gram_scores, text_grams
 
 RULES = [UrlRule("net", "/", False), UrlRule("example.net", "/en/", True), UrlRule("example.com", "/de/", False), UrlRule("org", "/fr/", True)]
 SCHEMA = "page_id long, url string, rule int"
@@ -39,8 +39,32 @@ def test_models_tell_unruled_urls_apart(spark):
     assert sum(r.allow == (r.page_id % 2 == 0) for r in found) >= 0.95 * len(found) == 950
 
 
-def test_predictions_of_a_model_add_up():
-    counts = np.zeros(1 << 18)
-    for slots in context_slots("abcabcabd"):
-        np.add.at(counts, slots.ravel(), 1)
-    assert log_likelihood(counts, "abcabc") > log_likelihood(counts, "cbacba") > log_likelihood(counts, "xyz")
+def plain_prediction(texts, context, character):
+    """Probability of a character after a context, by plain counts of strings; "^" stands before a text and "$" at its end."""
+    texts = ["^" * ORDER + text + "$" for text in texts]
+    places = [(text, at) for text in texts for at in range(ORDER, len(text))]
+    predicted = 1 / 257
+    for order in range(ORDER + 1):
+        before = context[len(context) - order :]
+        after = [text[at] for text, at in places if text[at - order : at] == before]
+        predicted = (after.count(character) + 2 * predicted) / (len(after) + 2)
+    return predicted
+
+
+def test_predictions_equal_plain_counts_and_add_up(spark):
+    allowed, blocked = ["abcabcabd", "abc", "abc", "é"], ["cab", ""]
+    code = {"^": 0, "$": END} | {chr(b): b + 1 for b in range(128) if chr(b) not in "^$"}
+    number = lambda gram: sum(code[c] << 9 * (ORDER - i) for i, c in enumerate(gram))
+    rows = [(gram, allow, 1) for allow, texts in ((True, allowed), (False, blocked)) for grams in text_grams(texts) for gram in grams.tolist()]
+    learned = spark.createDataFrame(rows, "gram long, allow boolean, times long")
+    contexts = ["^^^^^", "^^abc", "bcabc", "zzzzz", "^^^^a"]
+    everything = [sum(code[c] << 9 * (ORDER - i) for i, c in enumerate(context)) + symbol for context in contexts for symbol in range(1, END + 1)]
+    found = {r.gram: r for r in gram_scores(learned, spark.createDataFrame([(g,) for g in everything], "gram long")).collect()}
+    for context in contexts:
+        for character in "abcdz$":
+            row = found[number(context + character)]
+            # The plain model counts letters, of which only "é" is two bytes.
+            assert row.allowed == pytest.approx(plain_prediction(["abcabcabd", "abc", "abc", "\x00\x01"], context, character))
+            assert row.blocked == pytest.approx(plain_prediction(blocked, context, character))
+        start = number(context + "^")
+        assert sum(found[start + symbol].allowed for symbol in range(1, END + 1)) == pytest.approx(1)
