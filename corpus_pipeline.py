@@ -21,57 +21,65 @@ from feedlake.llm.source_mix import mix_sources
 from feedlake.session import fresh_dir
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """docs with a row_key, a hash of the whole row: ids may be null or repeated, and equal rows share decisions."""
+def _rows(docs: DataFrame) -> DataFrame:
+    """Each document as one value ``row``, beside a hash of it: ids may be null or repeated, and equal rows share decisions."""
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    return docs.withColumn("row_key", F.xxhash64(*columns, *(c.isNull() for c in columns)))
+    return docs.select(F.struct(*columns).alias("row"), F.xxhash64(*columns, *(c.isNull() for c in columns)).alias("row_key"))
 
 
-def _by_key(docs: DataFrame) -> DataFrame:
-    """Keyed documents for an operator, with the row's key as their doc_id."""
-    return docs.withColumn("doc_id", F.col("row_key"))
+def _by_key(rows: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of the documents for an operator, with the row's key as doc_id."""
+    return rows.select(F.col("row_key").alias("doc_id"), *(f"row.{c}" for c in columns))
 
 
-def _with(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Keyed documents joined with the decisions on them, one for each row_key."""
-    return docs.join(broadcast_if_small(decisions, "decisions"), "row_key")
+def _decided(rows: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Rows joined with the decisions on them, one for each row_key."""
+    return rows.join(broadcast_if_small(decisions, "decisions"), "row_key")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    keyed = _keyed(docs)
-    labels = table(spark, sf_dir, "labels").join(keyed.select("doc_id", "row_key"), "doc_id")
-    verdicts = apply_quality_rules(_by_key(keyed), _by_key(labels))
+    """Documents that pass the quality rules, repeated rows as often as they come.
+
+    Documents without text or with few words fail them.
+    """
+    rows = _rows(docs)
+    judged = rows.select(F.col("row.doc_id").alias("doc_id"), "row_key")
+    labels = table(spark, sf_dir, "labels").join(judged, "doc_id").drop("doc_id").withColumnRenamed("row_key", "doc_id")
+    verdicts = apply_quality_rules(_by_key(rows, "text", "lang"), labels)
     kept = verdicts.where("kept").select(F.col("doc_id").alias("row_key")).distinct()
-    return _with(keyed, kept).select(*docs.columns)
+    return _decided(rows, kept).select("row.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: five-word shingles, similarity of 0.8 or more."""
-    keyed = _keyed(docs)
-    groups = ngram_jaccard_groups(_by_key(keyed), width=5, percent=80)
+    """One document of each group of near-duplicates: five-word shingles, similarity of 0.8 or more.
+
+    The one with the smallest id stays, rather than one without an id; of equal rows one stays.
+    """
+    rows = _rows(docs)
+    groups = ngram_jaccard_groups(_by_key(rows, "text"), width=5, percent=80)
     members = groups.groupBy(F.col("doc_id").alias("row_key"), "component_id").agg(F.count("*").alias("times"))
-    members = members.join(keyed.select("row_key", "doc_id").distinct(), "row_key")
+    members = members.join(rows.select("row_key", F.col("row.doc_id").alias("doc_id")).distinct(), "row_key")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "times"))
-    kept = _with(keyed, members.groupBy("component_id").agg(first.alias("first")).select("first.row_key", "first.times"))
+    kept = _decided(rows, members.groupBy("component_id").agg(first.alias("first")).select("first.row_key", "first.times"))
     once, repeated = kept.where("times = 1"), kept.where("times > 1").dropDuplicates(["row_key"])
-    return once.unionByName(repeated).select(*docs.columns)
+    return once.unionByName(repeated).select("row.*")
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with secrets in their texts replaced by a mark."""
+    """All documents, with secrets in their texts replaced by a mark; null texts stay null."""
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    keyed = _keyed(docs)
-    copies = mix_sources(_by_key(keyed), SOURCE_WEIGHTS).select(F.col("doc_id").alias("row_key"), "copies").distinct()
-    return _with(keyed, copies).withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).where("copies > 0").select(*docs.columns)
+    """Documents as often as the mix of sources takes them; a null source is one of its own. Equal rows are taken alike."""
+    rows = _rows(docs)
+    copies = mix_sources(_by_key(rows, "text", "source"), SOURCE_WEIGHTS).select(F.col("doc_id").alias("row_key"), "copies").distinct()
+    taken = _decided(rows, copies).where("copies > 0")
+    return taken.select("row", F.explode(F.expr("sequence(1, copies)"))).select("row.*")
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents in sequences of equal length and nearly equal cost."""
+    """Token ids of all documents in sequences of equal length and nearly equal cost; a null text is an end mark alone."""
     return pack_documents(docs, vocabulary_file())
 
 
