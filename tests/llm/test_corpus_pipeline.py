@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from corpus_pipeline import near_duplicates, quality_rules, secret_scan, source_mix
 from feedlake.llm.queries import vocabulary_file
@@ -20,6 +22,18 @@ def test_stages_keep_columns_and_act_on_their_decisions(spark, odd_docs, tmp_pat
     assert odd_docs.count() > sizes[0] > sizes[1] == sizes[2] > 0
 
 
+def test_no_column_name_can_clash(spark, odd_docs, tmp_path):
+    """Columns with the names that stages use inside come back unchanged; an empty table passes all stages."""
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    names = ["copies", "copy", "times", "row_key", "row", "first", "spans_", "n_chars"]
+    docs = odd_docs.select("doc_id", "text", "lang", "source", *(F.concat(F.lit(n), F.hash("text", "doc_id")).alias(n) for n in names))
+    expected = {tuple(r) for r in docs.drop("text", "n_chars").collect()}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, str(tmp_path))
+        assert out.columns == docs.columns and {tuple(r) for r in out.drop("text", "n_chars").collect()} <= expected, name
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0, name
+
+
 def test_one_document_of_each_group_stays(spark):
     rng = random.Random(12)
     bases = [prose(rng, 200) for _ in range(5)]
