@@ -1,13 +1,18 @@
 """Finds near-duplicate vectors by hashing them to points of the E8 lattice.
 
-Each of several tables projects the unit vectors at random to eight dimensions and rounds them
-to the nearest point of the E8 lattice, the densest packing there. A vector is filed under its
-own lattice cell and looked up in the nearest neighbouring cells too; vectors that meet are
-compared by their exact cosine. Equal vectors are compared once for all their copies.
+Each of several tables projects the unit vectors at random to blocks of eight dimensions and rounds
+each block to the nearest point of the E8 lattice, the densest packing there. The points together
+are a vector's cell. It is filed under its own cell and the nearest neighbouring ones; vectors that
+meet are compared by their exact cosine. Equal vectors are compared once for all their copies.
+
+Cells shrink as a label grows: with each further block, unlike vectors meet about a hundred times
+less often and near ones half as often, which more tables make up for. So the number of comparisons
+per vector stays about level.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,13 +25,14 @@ from feedlake.llm.components import connected_components, written
 from feedlake.llm.tokens import mix
 from feedlake.session import ship_package
 
-TABLES = 8
+#: Vectors of a label up to which one block is enough, and how many times more each further one serves.
+ONE_BLOCK, BLOCK_FACTOR = 700, 70
 #: Neighbouring cells in which a vector is also looked up.
 PROBES = 2
 #: Length of a unit vector's projection, on average; cells have an inner radius of 0.71.
 REACH = 1.4
-#: Vectors of one cell that a task compares with as many others.
-BLOCK = 2048
+#: Vectors of one cell that are compared with as many others, and rows of different cells that are compared in turn.
+BLOCK, BATCH_ROWS = 2048, 8192
 
 
 def nearest_e8(points: np.ndarray) -> np.ndarray:
@@ -63,21 +69,37 @@ def lattice_directions() -> np.ndarray:
     return np.vstack([steps, signs[(signs < 0).sum(axis=1) % 2 == 0]])
 
 
-def cell_keys(units: np.ndarray, labels: np.ndarray, seed: int) -> np.ndarray:
-    """Keys of each vector's cells: shape (vectors, TABLES, 1 + PROBES), its own cell first."""
+def blocks_and_tables(members: int) -> tuple[int, int]:
+    """Blocks of a cell and number of tables for labels of up to so many vectors.
+
+    Pairs with a cosine of 0.93 meet in one table with a probability of 0.9, 0.48 and 0.23 for one
+    to three blocks, so that 98 % or more meet in some table.
+    """
+    blocks = 1 + max(0, math.ceil(math.log(max(members, 1) / ONE_BLOCK, BLOCK_FACTOR)))
+    return blocks, math.ceil(3 * 2.3 ** (blocks - 1))
+
+
+def cell_keys(units: np.ndarray, labels: np.ndarray, seed: int, blocks: int, tables: int) -> np.ndarray:
+    """Keys of each vector's cells: shape (vectors, tables, 1 + PROBES), its own cell first."""
     rng = np.random.default_rng(seed)
     steps = lattice_directions()
-    keys = np.empty((len(units), TABLES, 1 + PROBES), np.uint64)
-    for table in range(TABLES):
-        projection = rng.standard_normal((units.shape[1], 8)) * (REACH / np.sqrt(8))
-        points = units @ projection + rng.uniform(0, 1, 8)
-        own = nearest_e8(points)
-        nearness = (points - own / 2) @ steps.T  # the neighbours are all equally long steps away
-        probes = np.argsort(-nearness, axis=1, kind="stable")[:, :PROBES]
-        cells = np.concatenate([own[:, None], own[:, None] + np.rint(steps[probes] * 2).astype(np.int64)], axis=1)
-        key = np.full(cells.shape[:2], table + 1, np.uint64) + mix(labels.astype(np.int64).view(np.uint64))[:, None]
-        for place in range(8):
-            key = mix(key * np.uint64(0x9E3779B97F4A7C15) + cells[:, :, place].view(np.uint64))
+    moves = np.rint(steps * 2).astype(np.int64)
+    keys = np.empty((len(units), tables, 1 + PROBES), np.uint64)
+    for table in range(tables):
+        cells, nearness = [], []
+        for _ in range(blocks):
+            projection = rng.standard_normal((units.shape[1], 8)) * (REACH / np.sqrt(8))
+            points = units @ projection + rng.uniform(0, 1, 8)
+            cells.append(nearest_e8(points))
+            nearness.append((points - cells[-1] / 2) @ steps.T)  # the neighbours are all equally long steps away
+        probes = np.argpartition(-np.concatenate(nearness, axis=1), PROBES, axis=1)[:, :PROBES]
+        around = np.repeat(np.stack(cells, axis=1)[:, None], 1 + PROBES, axis=1)
+        for probe in range(PROBES):
+            block, step = np.divmod(probes[:, probe], len(steps))
+            around[np.arange(len(units)), probe + 1, block] += moves[step]
+        key = np.full(around.shape[:2], table + 1, np.uint64) + mix(labels.astype(np.int64).view(np.uint64))[:, None]
+        for place in np.moveaxis(around.reshape(len(units), 1 + PROBES, -1), 2, 0):
+            key = mix(key * np.uint64(0x9E3779B97F4A7C15) + np.ascontiguousarray(place).view(np.uint64))
         keys[:, table] = key
     return keys
 
@@ -94,7 +116,7 @@ def _unit_rows(vectors: list) -> tuple[np.ndarray, np.ndarray]:
     return np.array(usable, np.int64)[good], rows / np.linalg.norm(rows, axis=1)[:, None]
 
 
-def _cells(vectors: DataFrame, seed: int) -> DataFrame:
+def _cells(vectors: DataFrame, seed: int, blocks: int, tables: int) -> DataFrame:
     """Distinct vectors (rep, copies, embedding, label) with their unit vector and cells; none for unusable ones."""
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +125,7 @@ def _cells(vectors: DataFrame, seed: int) -> DataFrame:
             for width in {len(v) for v in embeddings if v is not None}:
                 rows, units = _unit_rows([v if v is not None and len(v) == width else None for v in embeddings])
                 if len(rows):
-                    keys = cell_keys(units, labels[rows], seed).reshape(len(rows), -1).view(np.int64)
+                    keys = cell_keys(units, labels[rows], seed, blocks, tables).reshape(len(rows), -1).view(np.int64)
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)), pa.array(list(units)), pa.array(list(keys))],
                         names=["rep", "copies", "unit", "cells"],
@@ -142,45 +164,60 @@ def _links_in_cells(vectors: DataFrame, cosine: float) -> DataFrame:
     """rep, other and n for each cell: n copies of vectors linked with rep, which reaches other.
 
     A pair that meets in several cells is counted in the first of them only. The vectors of a
-    full cell are dealt into blocks, and each pair of blocks is compared on its own.
+    full cell are dealt into blocks, and each pair of blocks is compared on its own. Only ids are
+    filed; vectors are fetched for cells where some meet.
     """
-    filed = vectors.select("rep", "copies", "unit", "cells", F.explode(F.array_distinct("cells")).alias("cell"))
-    counts = filed.groupBy("cell").agg(F.count("*").alias("members")).where("members > 1")
+    filed = vectors.select("rep", F.explode(F.array_distinct("cells")).alias("cell"))
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    dealt = filed.join(counts, "cell").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
+    counts = filed.groupBy("cell").agg(F.count("*").alias("members")).where("members > 1").withColumn("blocks", blocks)
+    counts = written(counts, "full-cells")
+    batches = math.ceil((counts.agg(F.sum(F.col("members") * F.col("blocks"))).first()[0] or 1) / BATCH_ROWS)
+    dealt = filed.join(counts, "cell").withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
     paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "cell", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "rep", "copies", "unit", "cells"
+        "cell", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "rep"
     )
+    paired = paired.withColumn("batch", F.pmod(F.xxhash64("cell", "low", "high"), F.lit(batches)))
+    paired = paired.join(vectors.select("rep", "copies", "unit", "cells"), "rep")
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("rep", ignore_index=True)
-        low, high, cell = int(frame["low"].iloc[0]), int(frame["high"].iloc[0]), int(frame["cell"].iloc[0])
-        sides = [np.flatnonzero(frame["block"] == low), np.flatnonzero(frame["block"] == high)]
-        found = []
-        if all(map(len, sides)):
-            units = {len(u) for u in frame["unit"]}
-            if len(units) == 1:
-                unit, cells = np.stack(frame["unit"]), np.stack(frame["cells"])
-                for start in range(0, len(sides[0]), 512):
-                    left, right = sides[0][start : start + 512], sides[1]
-                    near = unit[left] @ unit[right].T >= cosine
-                    if low == high:
-                        near &= left[:, None] < right[None, :]
-                    a, b = np.nonzero(near)
-                    a, b = left[a], right[b]
-                    first = _first_meeting(cells, a, b) == cell
-                    found.append((a[first], b[first]))
-        if not found:
-            return pd.DataFrame({"rep": [], "other": [], "n": []}).astype("int64")
-        a, b = (np.concatenate(x) for x in zip(*found, strict=True))
-        reps, copies = frame["rep"].to_numpy(), frame["copies"].to_numpy()
-        linked = np.zeros(len(frame), np.int64)
-        np.add.at(linked, a, copies[b])
-        np.add.at(linked, b, copies[a])
-        kept = linked > 0
-        return pd.DataFrame({"rep": reps[kept], "other": reps[_group_labels(len(frame), a, b)][kept], "n": linked[kept]})
-
-    return paired.groupBy("cell", "low", "high").applyInPandas(compare, "rep long, other long, n long")
+        frame = frame.sort_values(["cell", "low", "high", "rep"], ignore_index=True)
+        places = frame[["cell", "low", "high"]].to_numpy()
+        starts = np.flatnonzero(np.r_[True, (places[1:] != places[:-1]).any(axis=1)])
+        reps, copies, block = (frame[c].to_numpy() for c in ("rep", "copies", "block"))
+        units, cells = frame["unit"].to_numpy(), frame["cells"].to_numpy()
+        found = [np.empty((3, 0), np.int64)]
+        for start, end in zip(starts, [*starts[1:], len(frame)], strict=True):
+            cell, low, high = places[start]
+            sides = [np.flatnonzero(block[start:end] == side) for side in (low, high)]
+            if not all(map(len, sides)) or len({len(u) for u in units[start:end]}) > 1:
+                continue
+            a, b = _near_pairs(np.stack(units[start:end]), *sides, low == high, cosine)
+            if not len(a):
+                continue
+            first = _first_meeting(np.stack(cells[start:end]), a, b) == cell
+            a, b = a[first], b[first]
+            linked = np.zeros(end - start, np.int64)
+            np.add.at(linked, a, copies[start:end][b])
+            np.add.at(linked, b, copies[start:end][a])
+            kept = linked > 0
+            own = reps[start:end]
+            found.append(np.stack([own[kept], own[_group_labels(end - start, a, b)][kept], linked[kept]]))
+        return pd.DataFrame(np.concatenate(found, axis=1).T, columns=["rep", "other", "n"])
+
+    return paired.groupBy("batch").applyInPandas(compare, "rep long, other long, n long")
+
+
+def _near_pairs(unit: np.ndarray, left: np.ndarray, right: np.ndarray, same: bool, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a row of the left and one of the right side with the cosine or more; each once if the sides are the same."""
+    found = []
+    for start in range(0, len(left), 512):
+        part = left[start : start + 512]
+        near = unit[part] @ unit[right].T >= cosine
+        if same:
+            near &= part[:, None] < right[None, :]
+        a, b = np.nonzero(near)
+        found.append((part[a], right[b]))
+    return tuple(np.concatenate(side) for side in zip(*found, strict=True))
 
 
 def link_vectors(vectors: DataFrame, cosine: float, seed: int = 5) -> DataFrame:
@@ -205,7 +242,8 @@ def link_vectors(vectors: DataFrame, cosine: float, seed: int = 5) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"), F.first("embedding").alias("embedding"), F.first("label").alias("label")),
         "vectors",
     )
-    filed = written(_cells(distinct, seed), "cells")
+    largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0]
+    filed = written(_cells(distinct, seed, *blocks_and_tables(largest or 0)), "cells")
     links = written(_links_in_cells(filed, cosine), "cosine-links")
     groups = connected_components(links, "rep", "other").toDF("rep", "group_id")
     totals = links.groupBy("rep").agg(F.sum("n").alias("n"))

@@ -1,8 +1,9 @@
 import itertools
 
 import numpy as np
+import pytest
 
-from feedlake.llm.lattice_dedup import lattice_directions, link_vectors, nearest_e8
+from feedlake.llm.lattice_dedup import blocks_and_tables, cell_keys, lattice_directions, link_vectors, nearest_e8
 from made_texts import components
 
 
@@ -51,3 +52,21 @@ def test_full_cells_are_compared_block_by_block(spark, monkeypatch):
     monkeypatch.setattr("feedlake.llm.lattice_dedup.BLOCK", 50)
     assert {tuple(r)[1:3] for r in link_vectors(docs, 0.93).collect()} == {(299, 0)}
     assert link_vectors(docs.limit(0), 0.93).count() == 0
+
+
+@pytest.mark.parametrize("members", [500, 20_000, 100_000])
+def test_near_vectors_meet_and_others_hardly_do(members):
+    """Random vectors, each with one whose cosine to it is 0.935; comparisons are scaled to a label of `members`."""
+    rng = np.random.default_rng(members)
+    unit = lambda x: x / np.linalg.norm(x, axis=1)[:, None]
+    base = unit(rng.standard_normal((4000, 64)))
+    side = rng.standard_normal(base.shape)
+    side = unit(side - (side * base).sum(axis=1)[:, None] * base)
+    near = 0.935 * base + np.sqrt(1 - 0.935**2) * side
+    blocks, tables = blocks_and_tables(members)
+    cells = [cell_keys(x, np.zeros(len(x)), 5, blocks, tables) for x in (base, near)]
+    met = (cells[0][:, :, :, None] == cells[1][:, :, None, :]).any(axis=(1, 2, 3))
+    assert met.mean() >= 0.95
+    _, sizes = np.unique(cells[0], return_counts=True)
+    compared = (sizes * (sizes - 1)).sum() / len(base) / (len(base) - 1) * members
+    assert compared < 100
