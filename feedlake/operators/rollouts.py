@@ -84,11 +84,11 @@ def failing_samples(samples: DataFrame, mode: str = "successes") -> DataFrame:
     )
 
 
-def first_failures(services: DataFrame, samples: DataFrame, mode: str = "successes", period: int = MONITORING_SECONDS) -> DataFrame:
-    """``first``, the first failing sample (by time, then aspect) in its monitoring period, of every service that has one."""
+def first_in_period(services: DataFrame, failing: DataFrame, period: int = MONITORING_SECONDS) -> DataFrame:
+    """``first``, the first of the failing samples (by time, then aspect) in its monitoring period, of every service that has one."""
     return (
         services.select("rollout_id", "position", "service_id", "deployed_at")
-        .join(failing_samples(samples, mode), ["rollout_id", "service_id"])
+        .join(failing, ["rollout_id", "service_id"])
         .where((F.col("ts") >= F.col("deployed_at")) & (F.col("ts") <= plus_seconds(F.col("deployed_at"), period)))
         .groupBy("rollout_id", "position", "service_id")
         .agg(F.min(F.struct("ts", "aspect_pos", "message")).alias("first"))
@@ -98,7 +98,7 @@ def first_failures(services: DataFrame, samples: DataFrame, mode: str = "success
 def service_verdicts(services: DataFrame, samples: DataFrame, mode: str = "successes", period: int = MONITORING_SECONDS) -> DataFrame:
     """Per deployed service, the first failing sample (by time, then aspect) in its monitoring period."""
     svc = services.select("rollout_id", "position", "service_id", "deployed_at")
-    first = first_failures(services, samples, mode, period).select("rollout_id", "position", F.col("first").alias("f"))
+    first = first_in_period(services, failing_samples(samples, mode), period).select("rollout_id", "position", F.col("first").alias("f"))
     return svc.join(first, ["rollout_id", "position"], "left").select(
         "rollout_id",
         "position",

@@ -9,7 +9,8 @@ A store keeps four append-only tables below one root:
 
 A run takes the pulls that no finished run has reported. Readers only see what a finished run
 wrote, so a run that crashed at any point is repeated by the next one and adds nothing twice.
-Runs of one store must not overlap.
+Runs of one store must not overlap. ``run_new_files`` also keeps which files it has read, below
+``checkpoint``, and never opens them again.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from feedlake.operators import ingest as ing
 from feedlake.operators.catalog import cursors
 from feedlake.operators.pulls import cursor_json, upsert_cursors
 from feedlake.operators.running import Running, running_aggregates
-from feedlake.schemas import LAKE, LAKE_COLUMNS, PULLER_STATE
+from feedlake.schemas import LAKE, LAKE_COLUMNS, LANDED_PAGE, PULLER_STATE
 from feedlake.sources.tables import read_or_empty, stored
+from feedlake.streaming.segments import file_stream, run_batches
 
 ATTEMPT = T.StructField("attempt", T.StringType())
 PULL = T.StructField("pull_id", T.LongType())
@@ -140,3 +142,12 @@ def run_pulls(spark: SparkSession, pages: DataFrame, first_cursors: DataFrame, r
     commit = spark.range(1).select(F.lit(run).cast("long").alias("run"), attempt)
     commit.coalesce(1).write.mode("append").parquet(f"{root}/commits")
     return True
+
+
+def run_new_files(spark: SparkSession, landed: str, first_cursors: DataFrame, root: str) -> None:
+    """Handle the pulls in those files of a folder (or glob) of landed pages that no earlier call has read.
+
+    All new files form one run, so each pull must have landed whole by then. A run that broke off
+    reads its files again.
+    """
+    run_batches(file_stream(spark, landed, LANDED_PAGE), root, lambda pages, _: run_pulls(spark, pages, first_cursors, root))

@@ -11,7 +11,7 @@ from feedlake.operators.catalog import cursors
 from feedlake.schemas import LAKE_COLUMNS, PULLER_STATE
 from feedlake.session import fresh_dir
 from feedlake.sources.lake import read_lake, write_lake
-from feedlake.sources.tables import read_table, stored
+from feedlake.sources.tables import read_table, stored, table_stream_path
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landed_page")
@@ -105,7 +105,8 @@ def ingest_video_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def pull_store(spark: SparkSession, data_dir: str) -> str:
     """The root of a fresh pull store that has handled all landed pages."""
     root = fresh_dir(spark, "pulls")
-    scheduled_pulls.run_pulls(spark, _pages(spark, data_dir), read_table(spark, data_dir, "puller_state"), root)
+    landed = table_stream_path(data_dir, "landed_page")
+    scheduled_pulls.run_new_files(spark, landed, read_table(spark, data_dir, "puller_state"), root)
     return root
 
 

@@ -78,6 +78,33 @@ def test_runs_divided_repeated_and_crashed(spark, sf_dir, replayed, monkeypatch)
     assert {r.integration: r.last_processed_at for r in sp.cursors(sp.current_cursors(spark, root, first)).collect()} == cursor
 
 
+def test_later_runs_read_only_new_files(spark, sf_dir, replayed, monkeypatch):
+    pages, first = read_table(spark, sf_dir, "landed_page"), read_table(spark, sf_dir, "puller_state")
+    starts = pages.groupBy("pull_id").agg(F.min("fetched_at").alias("at")).orderBy("at", "pull_id").collect()
+    order = [r.pull_id for r in starts]
+    landed, root = fresh_dir(spark, "landed"), fresh_dir(spark, "pull-runs")
+    read, run = [], sp.run_pulls
+
+    def noted(spark, pages, *rest):
+        read.append({r.pull_id for r in pages.select("pull_id").distinct().collect()})
+        if len(read) == 2:
+            raise RuntimeError("lost")
+        return run(spark, pages, *rest)
+
+    monkeypatch.setattr(sp, "run_pulls", noted)
+    early, late = order[: len(order) // 2], order[len(order) // 2 :]
+    for some in (early, late):
+        pages.where(F.col("pull_id").isin(some)).write.mode("append").parquet(landed)
+        if read:
+            with pytest.raises(Exception, match="lost"):
+                sp.run_new_files(spark, landed, first, root)
+        sp.run_new_files(spark, landed, first, root)
+    sp.run_new_files(spark, landed, first, root)
+    assert read == [set(early), set(late), set(late)]
+    items = sp.stored_items(spark, root).drop("pull_id").collect()
+    assert plain(items) == plain(row for rows in replayed[0].values() for row in rows)
+
+
 def test_replayed_digests(spark, sf_dir, replayed):
     rows, landed, _ = replayed
     quarter = dt.timedelta(minutes=15)
