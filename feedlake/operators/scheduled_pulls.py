@@ -1,11 +1,11 @@
 """The pull job: newly landed pulls into one lasting lake, then their cursors.
 
-A store keeps four append-only tables below one root:
+A store keeps four tables below one root:
 
 * ``lake``: the items, partitioned by pull date, integration and attempt, each with its pull;
 * ``pulls``: one report row per handled pull;
-* ``cursors``: the cursor table after each run;
-* ``commits``: one row per finished run, written last as a single file.
+* ``cursors``: the cursor table, of which a run rewrites only the parts that it moves;
+* ``commits``: one row per finished run with its version of the cursors, written last as a single file.
 
 A run takes the pulls that no finished run has reported. Readers only see what a finished run
 wrote, so a run that crashed at any point is repeated by the next one and adds nothing twice.
@@ -26,14 +26,14 @@ from feedlake.operators.catalog import cursors
 from feedlake.operators.pulls import cursor_json, upsert_cursors
 from feedlake.operators.running import Running, running_aggregates
 from feedlake.schemas import LAKE, LAKE_COLUMNS, LANDED_PAGE, PULLER_STATE
+from feedlake.sources.keyed_table import KeyedTable
 from feedlake.sources.tables import read_or_empty, stored
 from feedlake.streaming.segments import file_stream, run_batches
 
 ATTEMPT = T.StructField("attempt", T.StringType())
 PULL = T.StructField("pull_id", T.LongType())
-COMMITS = T.StructType([T.StructField("run", T.LongType()), ATTEMPT])
+COMMITS = T.StructType([T.StructField("run", T.LongType()), T.StructField("cursors", T.IntegerType()), ATTEMPT])
 STORED_ITEMS = T.StructType([PULL, *LAKE.fields, ATTEMPT])
-STORED_CURSORS = T.StructType([*PULLER_STATE.fields, ATTEMPT])
 PULL_REPORT = T.StructType(
     [
         PULL,
@@ -69,10 +69,11 @@ def pull_reports(spark: SparkSession, root: str) -> DataFrame:
 def current_cursors(spark: SparkSession, root: str, first: DataFrame) -> DataFrame:
     """The cursor table after the last finished run, or ``first`` before any."""
     last = _last_commit(spark, root)
-    if last is None:
-        return first
-    after = spark.read.schema(STORED_CURSORS).parquet(f"{root}/cursors").where(F.col("attempt") == last.attempt)
-    return after.drop("attempt")
+    return first if last is None else _cursor_table(root).read(spark, last.cursors)
+
+
+def _cursor_table(root: str) -> KeyedTable:
+    return KeyedTable(f"{root}/cursors", PULLER_STATE, "integration")
 
 
 def _last_commit(spark: SparkSession, root: str) -> T.Row | None:
@@ -136,10 +137,12 @@ def run_pulls(spark: SparkSession, pages: DataFrame, first_cursors: DataFrame, r
         F.max(F.struct("started_at", "pull_id", provider.alias("type"))).alias("pull")
     )
     updates = moved.select("integration", cursor_json(F.col("pull.type"), F.col("pull.started_at")).alias("value"))
-    upsert_cursors(states, updates).select("*", attempt).write.mode("append").parquet(f"{root}/cursors")
+    table = _cursor_table(root)
+    before = table.create(first_cursors) if last is None else last.cursors
+    after = table.change(updates, lambda rows: upsert_cursors(rows, updates), before)
 
     run = 1 if last is None else last.run + 1
-    commit = spark.range(1).select(F.lit(run).cast("long").alias("run"), attempt)
+    commit = spark.range(1).select(F.lit(run).cast("long").alias("run"), F.lit(after).alias("cursors"), attempt)
     commit.coalesce(1).write.mode("append").parquet(f"{root}/commits")
     return True
 
