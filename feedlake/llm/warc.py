@@ -6,7 +6,9 @@ that name it. Which is which is decided from headers alone: digest, size and key
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +20,10 @@ from feedlake.session import ship_package
 CRLF = "\r\n"
 HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-#: Records in one file: a reading task holds whole files.
+#: Records in one file. A file also never holds more than one task's input.
 FILE_RECORDS = 1000
+#: A reading task unpacks this many bytes of payloads at a time, or one record if that is larger.
+READ_BYTES = 16 << 20
 #: Repeated payloads whose headers (about 60 bytes each) are broadcast; more are joined by a shuffle.
 BROADCAST_HEADERS = 500_000
 #: RFC 4648 digits, and those of base 32 as Spark's conv() writes it.
@@ -88,18 +92,20 @@ def write_archives(records: DataFrame, path: str, date: str) -> None:
     records.select(text.alias("value")).write.option("lineSep", CRLF * 2).option("maxRecordsPerFile", FILE_RECORDS).option("compression", "gzip").text(path)
 
 
-def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The headers and block of each record of an archive, by the lengths that they state."""
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        version, *lines = data[at:end].decode().split(CRLF)
-        if not version.startswith("WARC/"):
-            raise ValueError(f"no WARC record at byte {at}")
-        headers = {name.lower(): value for name, _, value in (line.partition(": ") for line in lines)}
-        start, length = end + 4, int(headers["content-length"])
-        yield headers, data[start : start + length]
-        at = start + length + 4
+def parse_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The headers and block of each record of an archive, one at a time, by the lengths that they state."""
+    while version := archive.readline():
+        if not version.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record where one must start: {version[:80]!r}")
+        headers = {}
+        while line := archive.readline().rstrip(b"\r\n"):
+            name, _, value = line.decode().partition(": ")
+            headers[name.lower()] = value
+        length = int(headers["content-length"])
+        block = archive.read(length)
+        if len(block) < length or archive.read(4) != b"\r\n\r\n":
+            raise ValueError(f"record {headers.get('warc-record-id')} is cut off or longer than it states")
+        yield headers, block
 
 
 READ_SCHEMA = pa.schema(
@@ -112,26 +118,29 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     ship_package(spark)
     key = lambda uri: int(uri[12:-1]) if uri and uri[12:-1] != "none" else None
 
+    def row(headers: dict[str, str], block: bytes) -> dict:
+        revisit = headers["warc-type"] == "revisit"
+        return {
+            "record_key": key(headers["warc-record-id"]),
+            "uri": headers["warc-target-uri"],
+            "payload": None if revisit else block[block.index(b"\r\n\r\n") + 4 :],
+            "payload_digest": headers["warc-payload-digest"].removeprefix("sha1:"),
+            "payload_bytes": int(headers["x-payload-length"]),
+            "record_type": headers["warc-type"],
+            "refers_to": key(headers.get("warc-refers-to")),
+        }
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import gzip
-
-        for batch in batches:
-            for content in batch.column(0):
-                rows = []
-                for headers, block in parse_records(gzip.decompress(content.as_py())):
-                    revisit = headers["warc-type"] == "revisit"
-                    rows.append(
-                        {
-                            "record_key": key(headers["warc-record-id"]),
-                            "uri": headers["warc-target-uri"],
-                            "payload": None if revisit else block[block.index(b"\r\n\r\n") + 4 :],
-                            "payload_digest": headers["warc-payload-digest"].removeprefix("sha1:"),
-                            "payload_bytes": int(headers["x-payload-length"]),
-                            "record_type": headers["warc-type"],
-                            "refers_to": key(headers.get("warc-refers-to")),
-                        }
-                    )
-                yield pa.RecordBatch.from_pylist(rows, schema=READ_SCHEMA)
+        for content in (content for batch in batches for content in batch.column(0)):
+            rows, held = [], 0
+            with gzip.open(pa.BufferReader(content.as_buffer())) as archive:
+                for headers, block in parse_records(archive):
+                    rows.append(row(headers, block))
+                    held += len(block)
+                    if held >= READ_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, schema=READ_SCHEMA)
+                        rows, held = [], 0
+            yield pa.RecordBatch.from_pylist(rows, schema=READ_SCHEMA)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").option("recursiveFileLookup", "true").load(path)
     return files.select("content").mapInArrow(

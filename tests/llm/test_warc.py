@@ -1,7 +1,10 @@
 import base64
 import hashlib
+import io
 
-from feedlake.llm.warc import archive_pages, deduplicate_archives, read_archives
+import pytest
+
+from feedlake.llm.warc import READ_BYTES, archive_pages, deduplicate_archives, parse_records, read_archives
 from feedlake.session import fresh_dir
 
 PAGES = [
@@ -35,3 +38,18 @@ def test_archives_hold_each_payload_once(spark):
     again = deduplicate_archives(spark, path, fresh_dir(spark, "archives"))
     assert held(again) == expected()
     assert archive_pages(pages.limit(0), fresh_dir(spark, "archives")).count() == 0
+
+
+def test_pages_larger_than_one_reading_step(spark):
+    pages = [(i, f"http://a/{i}", chr(65 + i) * (READ_BYTES // 2 + i)) for i in range(5)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    found = held(archive_pages(frame, fresh_dir(spark, "archives")))
+    assert [(key, payload.decode()) for key, payload, *_ in found] == [(i, html) for i, _, html in pages]
+
+
+def test_broken_archives_are_refused():
+    whole = b"WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    assert list(parse_records(io.BytesIO(whole * 2))) == [({"content-length": "3"}, b"abc")] * 2
+    for broken in (whole[:-6], whole[:-1], b"abc\r\n" + whole):
+        with pytest.raises(ValueError):
+            list(parse_records(io.BytesIO(broken)))
