@@ -114,8 +114,14 @@ def block_keys(shingles: np.ndarray, threshold: Threshold) -> np.ndarray:
     return np.concatenate(out).view(np.int64)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """doc_id, text and row_key, which tells rows apart that have no id or share one."""
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return rows.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def shingle_features(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
-    """doc_id, n_shingles, set_id (null for an empty set) and the set's block keys.
+    """doc_id, row_key (of id and text), n_shingles, set_id (null for an empty set) and the set's block keys.
 
     A task gives the keys of a repeated set once: its copies already share the set's id.
     """
@@ -134,12 +140,12 @@ def shingle_features(docs: DataFrame, width: int, threshold: Threshold) -> DataF
                 if len(seen) < WordHashes.LIMIT:
                     seen.add(own)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_id", "keys"],
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+                names=["doc_id", "row_key", "n_shingles", "set_id", "keys"],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        features, "doc_id long, n_shingles long, set_id long, keys array<long>"
+    return _keyed(docs).mapInArrow(
+        features, "doc_id long, row_key long, n_shingles long, set_id long, keys array<long>"
     )
 
 
@@ -308,10 +314,10 @@ def ngram_jaccard_groups(docs: DataFrame, width: int, percent: int) -> DataFrame
     chained = chain_equal_keys(features.select(F.explode("keys").alias("key"), "set_id"))
     families = written(connected_components(chained, "a", "b"), "families").toDF("set_id", "family")
 
-    chosen = features.join(families, "set_id").groupBy("family", "set_id").agg(F.min(F.struct("doc_id", "n_shingles")).alias("row"))
-    members = broadcast_if_small(chosen.select("family", "set_id", "row.*"), "family-members", BROADCAST_MEMBERS)
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text is not null")
-    links = written(_family_links(texts.join(members, "doc_id"), width, threshold), "similar")
+    chosen = features.join(families, "set_id").groupBy("family", "set_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "n_shingles")).alias("row"))
+    members = broadcast_if_small(chosen.select("family", "set_id", "row.row_key", "row.n_shingles"), "family-members", BROADCAST_MEMBERS)
+    texts = _keyed(docs).where("text is not null").select("row_key", "text")
+    links = written(_family_links(texts.join(members, "row_key"), width, threshold), "similar")
 
     groups = connected_components(links, "a", "b").toDF("set_id", "group_id")
     rows = features.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left")
