@@ -1,4 +1,4 @@
-"""Lakes of very many small folders are written by all cores."""
+"""Lakes of very many small folders are written and listed by all cores, in few tasks."""
 
 import datetime as dt
 
@@ -10,14 +10,19 @@ from tests.oracle import spark_rows
 DAY = dt.date(2024, 1, 5)
 
 
-def test_small_folders_are_spread_over_writers(spark):
+def test_small_folders_are_spread_over_writers_and_listed_in_few_tasks(spark):
     rows = [(DAY, n // 2, None, f"title {n}", None, f"https://example.org/{n}", dt.datetime(2024, 1, 4), "Article") for n in range(300)]
     items = spark.createDataFrame([dict(zip(["pulled_date", "integration", "topic", "title", "description", "url", "published_at", "content_type"], r)) for r in rows], LAKE)
     root = fresh_dir(spark, "many-folders")
     write_lake(items, root)
 
     sc = spark.sparkContext
+    sc.setJobGroup("listing", "list the lake")
     lake = read_lake(spark, root)
+    tracker = sc.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    sc.setJobGroup("reading", "read the lake")
+    assert all(tracker.getStageInfo(s).numTasks <= 4 * sc.defaultParallelism for s in stages)
     assert spark_rows(lake) == spark_rows(items)
     files = [f.rsplit("/", 1)[1] for f in lake.inputFiles()]
     assert len(files) == 150  # one for each folder
