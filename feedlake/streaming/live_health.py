@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from feedlake.operators import rollouts as ro
 from feedlake.schemas import ROLLOUT_SERVICE, TRAFFIC_SAMPLE
-from feedlake.streaming.segments import file_stream, fold, read_batches, read_segments, run_batches, segments, write_segment
+from feedlake.streaming.segments import file_stream, fold, neighbour_bucket, read_batches, read_segments, run_batches, segments, write_segment
 
 #: Neighbouring rollout ids that share a bucket.
 BUCKET_ROLLOUTS = 1024
@@ -61,7 +61,7 @@ def take_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int,
         "deploys": batch.where("deploys is not null").select("deploys.*").select(*DEPLOY.names),
         "failing": ro.failing_samples(batch.where("samples is not null").select("samples.*")),
     }
-    bucket = F.floor(F.col("rollout_id") / BUCKET_ROLLOUTS).cast("int")
+    bucket = neighbour_bucket("rollout_id", BUCKET_ROLLOUTS)
     for side in SIDES:
         write_segment(rows[side].where("rollout_id is not null").withColumn("bucket", bucket), f"{store}/{side}", 1, batch_id)
 
