@@ -27,7 +27,7 @@ from feedlake.operators.pulls import cursor_json, upsert_cursors
 from feedlake.operators.running import Running, running_aggregates
 from feedlake.schemas import LAKE, LAKE_COLUMNS, LANDED_PAGE, PULLER_STATE
 from feedlake.sources.keyed_table import KeyedTable
-from feedlake.sources.tables import read_or_empty, stored
+from feedlake.sources.tables import append_to_folders, read_or_empty, stored
 from feedlake.streaming.segments import file_stream, run_batches
 
 ATTEMPT = T.StructField("attempt", T.StringType())
@@ -123,12 +123,11 @@ def run_pulls(spark: SparkSession, pages: DataFrame, first_cursors: DataFrame, r
     news_flags, listed = ing.parse_once(pages)
     outcomes = stored(ing.pull_outcomes(pages, news_flags, listed), "pull-outcomes")
 
-    items = pulled_items(news_flags, listed, outcomes, states).select("pull_id", *LAKE_COLUMNS, attempt)
+    items = stored(pulled_items(news_flags, listed, outcomes, states).select("pull_id", *LAKE_COLUMNS, attempt), "pull-items")
     layout = ["pulled_date", "integration"]
-    items.hint("rebalance", *layout).write.mode("append").partitionBy(*layout, "attempt").parquet(f"{root}/lake")
+    append_to_folders(items, f"{root}/lake", [*layout, "attempt"], spread_by=layout)
 
-    written = read_or_empty(spark, f"{root}/lake", STORED_ITEMS).where(F.col("attempt") == attempt)
-    counts = written.groupBy("pull_id").agg(F.count(F.lit(1)).alias("stored"))
+    counts = items.groupBy("pull_id").agg(F.count(F.lit(1)).alias("stored"))
     report = outcomes.join(counts, "pull_id", "left").fillna(0, ["stored"]).withColumn("attempt", attempt)
     report.select(*PULL_REPORT.names).write.mode("append").parquet(f"{root}/pulls")
 
