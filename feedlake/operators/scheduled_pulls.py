@@ -2,7 +2,7 @@
 
 A store keeps four tables below one root:
 
-* ``lake``: the items, partitioned by pull date, integration and attempt, each with its pull;
+* ``lake``: the items, partitioned by pull date and integration, each with its pull and attempt;
 * ``pulls``: one report row per handled pull;
 * ``cursors``: the cursor table, of which a run rewrites only the parts that it moves;
 * ``commits``: one row per finished run with its version of the cursors, written last as a single file.
@@ -27,6 +27,7 @@ from feedlake.operators.pulls import cursor_json, upsert_cursors
 from feedlake.operators.running import Running, running_aggregates
 from feedlake.schemas import LAKE, LAKE_COLUMNS, LANDED_PAGE, PULLER_STATE
 from feedlake.sources.keyed_table import KeyedTable
+from feedlake.sources.lake import PARTITION_COLUMNS
 from feedlake.sources.tables import append_to_folders, read_or_empty, stored
 from feedlake.streaming.segments import file_stream, run_batches
 
@@ -124,8 +125,7 @@ def run_pulls(spark: SparkSession, pages: DataFrame, first_cursors: DataFrame, r
     outcomes = stored(ing.pull_outcomes(pages, news_flags, listed), "pull-outcomes")
 
     items = stored(pulled_items(news_flags, listed, outcomes, states).select("pull_id", *LAKE_COLUMNS, attempt), "pull-items")
-    layout = ["pulled_date", "integration"]
-    append_to_folders(items, f"{root}/lake", [*layout, "attempt"], spread_by=layout)
+    append_to_folders(items, f"{root}/lake", PARTITION_COLUMNS)
 
     counts = items.groupBy("pull_id").agg(F.count(F.lit(1)).alias("stored"))
     report = outcomes.join(counts, "pull_id", "left").fillna(0, ["stored"]).withColumn("attempt", attempt)

@@ -2,7 +2,8 @@
 
 import datetime as dt
 
-from feedlake.schemas import LAKE
+from feedlake.operators.scheduled_pulls import run_pulls, stored_items
+from feedlake.schemas import LAKE, LANDED_PAGE, PULLER_STATE
 from feedlake.session import fresh_dir
 from feedlake.sources.lake import read_lake, write_lake
 from tests.oracle import spark_rows
@@ -28,3 +29,19 @@ def test_small_folders_are_spread_over_writers_and_listed_in_few_tasks(spark):
     assert len(files) == 150  # one for each folder
     assert len({f[:10] for f in files}) >= sc.defaultParallelism
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+
+
+def test_each_date_and_integration_of_the_pulled_lake_is_one_folder(spark):
+    """Starting a folder takes longer than writing its few rows, so runs add no folders of their own."""
+    at = dt.datetime(2024, 1, 5, 8)
+    # Made-up landed pages for the test.
+    body = '{"status":"ok","articles":[{"title":"t","url":"u","publishedAt":"2024-01-04T10:00:00Z"}]}'
+    pages = [(n, n, n % 3, "news", "topic", 1, at, body) for n in range(6)]
+    states = spark.createDataFrame([], PULLER_STATE)
+    root = fresh_dir(spark, "pull-runs")
+    for some in (pages[:3], pages[3:]):
+        assert run_pulls(spark, spark.createDataFrame(some, LANDED_PAGE), states, root)
+    items = stored_items(spark, root)
+    assert sorted(r.pull_id for r in items.collect()) == list(range(6))
+    folders = {f.split("/lake/")[1].rsplit("/", 1)[0] for f in items.inputFiles() if "/lake/" in f}
+    assert folders == {f"pulled_date={DAY}/integration={n}" for n in range(3)}
