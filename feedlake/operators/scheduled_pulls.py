@@ -50,16 +50,16 @@ PULL_REPORT = T.StructType(
 )
 
 
-def _finished(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
+def _finished(spark: SparkSession, root: str, table: str, schema: T.StructType, **options) -> DataFrame:
     """Rows of a store's table that finished runs wrote; the commits hold one row per run."""
     commits = read_or_empty(spark, f"{root}/commits", COMMITS).select("attempt")
-    rows = read_or_empty(spark, f"{root}/{table}", schema)
+    rows = read_or_empty(spark, f"{root}/{table}", schema, **options)
     return rows.join(F.broadcast(commits), "attempt", "left_semi")
 
 
 def stored_items(spark: SparkSession, root: str) -> DataFrame:
     """The lake of a store: pull_id and the lake's columns."""
-    return _finished(spark, root, "lake", STORED_ITEMS).select("pull_id", *LAKE_COLUMNS)
+    return _finished(spark, root, "lake", STORED_ITEMS, whole_by=PARTITION_COLUMNS).select("pull_id", *LAKE_COLUMNS)
 
 
 def pull_reports(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime as dt
 from feedlake.operators.scheduled_pulls import run_pulls, stored_items
 from feedlake.schemas import LAKE, LANDED_PAGE, PULLER_STATE
 from feedlake.session import fresh_dir
-from feedlake.sources.lake import read_lake, write_lake
+from feedlake.sources.lake import read_lake, read_whole_lake, write_lake
 from tests.oracle import spark_rows
 
 DAY = dt.date(2024, 1, 5)
@@ -45,3 +45,14 @@ def test_each_date_and_integration_of_the_pulled_lake_is_one_folder(spark):
     assert sorted(r.pull_id for r in items.collect()) == list(range(6))
     folders = {f.split("/lake/")[1].rsplit("/", 1)[0] for f in items.inputFiles() if "/lake/" in f}
     assert folders == {f"pulled_date={DAY}/integration={n}" for n in range(3)}
+
+
+def test_all_folders_are_read_without_a_search_for_partitions(spark):
+    """The date and integration come from the files' paths, also where the integration is null."""
+    rows = [(n, f"title {n}") for n in (None, 0, 7, 2**40)]
+    items = spark.createDataFrame([{"pulled_date": DAY, "integration": n, "title": title} for n, title in rows], LAKE)
+    root = fresh_dir(spark, "integration=5") + "/lake"
+    write_lake(items, root)
+    whole = read_whole_lake(spark, root)
+    assert spark_rows(whole) == spark_rows(read_lake(spark, root)) == spark_rows(items)
+    assert whole.schema == read_lake(spark, root).schema
