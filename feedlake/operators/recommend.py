@@ -7,6 +7,9 @@ the plan needs no full ``distinct`` shuffle: Spark inserts a partial
 ranks (plus their repeats) per input partition. The pick runs twice: first among
 the rows of some input partitions each, which spreads the repeats of one row over
 many tasks and collapses them there, then among the picks of these.
+
+The pick of all dates sends most of the lake through its shuffle, as most groups
+are small. It therefore runs once, after collapsing only the rows repeated very often.
 """
 
 from __future__ import annotations
@@ -22,6 +25,10 @@ from feedlake.schemas import LAKE_COLUMNS
 PICK_COLUMNS = ["integration", "rank", "topic", "title", "description", "url", "for_date", "content_type"]
 # Tasks that the repeats of one row are spread over at most.
 REPEAT_TASKS = 1024
+# Copies of one row that a pick can take into one task.
+FEW_COPIES = 10_000
+# Buckets that rows are counted in to find frequent repeats, however many rows there are.
+REPEAT_BUCKETS = 16_384
 
 
 def for_date(items: DataFrame, date: dt.date | str) -> DataFrame:
@@ -34,6 +41,23 @@ def dedupe(items: DataFrame) -> DataFrame:
     return items.select(*LAKE_COLUMNS).distinct()
 
 
+def collapse_frequent_repeats(items: DataFrame) -> DataFrame:
+    """The same distinct rows, but none with very many copies.
+
+    All copies of a row fall into one bucket, so only buckets with over ``FEW_COPIES`` rows more
+    than twice the average can hold a frequent one. Their rows are made distinct, which merges copies
+    before the shuffle; all others stay as they are.
+    """
+    bucket = F.pmod(F.xxhash64("pulled_date", "integration", "published_at", "url"), F.lit(REPEAT_BUCKETS))
+    counts = items.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_rows"))
+    # A window over all buckets is one small task: their number is fixed.
+    average = F.sum("_rows").over(Window.partitionBy()) / REPEAT_BUCKETS
+    crowded = counts.withColumn("_average", average).where(F.col("_rows") > FEW_COPIES + 2 * F.col("_average"))
+    crowded = F.broadcast(crowded.select("_bucket"))
+    others = items.join(crowded, bucket == F.col("_bucket"), "left_anti")
+    return others.unionByName(items.join(crowded, bucket == F.col("_bucket"), "left_semi").distinct())
+
+
 def pick_order(newest_first: bool = False) -> list[Column]:
     """Whole seconds first, then every other column, so that distinct rows never tie."""
     second = F.date_trunc("second", F.col("published_at"))
@@ -49,9 +73,16 @@ def pick_order(newest_first: bool = False) -> list[Column]:
 
 
 def top_items(
-    items: DataFrame, k: int = 5, newest_first: bool = False, within: tuple[str, ...] = ("pulled_date", "integration")
+    items: DataFrame,
+    k: int = 5,
+    newest_first: bool = False,
+    within: tuple[str, ...] = ("pulled_date", "integration"),
+    spread_repeats: bool = True,
 ) -> DataFrame:
-    """Ranks 1..k of distinct items per (pulled_date, integration), or per the columns ``within``."""
+    """Ranks 1..k of distinct items per (pulled_date, integration), or per the columns ``within``.
+
+    Without ``spread_repeats``, all copies of a picked row meet in one task: for items without frequent repeats.
+    """
 
     def picked(rows: DataFrame, group: list[str]) -> DataFrame:
         w = Window.partitionBy(*group).orderBy(*pick_order(newest_first))
@@ -60,6 +91,8 @@ def top_items(
         # already clusters by the key, so this adds no exchange.
         return ranked.dropDuplicates([*group, "rank"])
 
+    if not spread_repeats:
+        return picked(items, list(within))
     parts = items.withColumn("_part", F.spark_partition_id() % REPEAT_TASKS)
     return picked(picked(parts, [*within, "_part"]).drop("rank", "_part"), list(within))
 
@@ -81,7 +114,7 @@ def recommend(items: DataFrame, date: dt.date | str, k: int = 5, newest_first: b
 
 def recommend_all_dates(items: DataFrame, k: int = 5, newest_first: bool = False) -> DataFrame:
     """Backfill: the daily pick for every pull date of the lake in one job."""
-    picks = top_items(items, k, newest_first)
+    picks = top_items(collapse_frequent_repeats(items), k, newest_first, spread_repeats=False)
     return picks.select(
         F.col("pulled_date").alias("for_date"),
         "integration",

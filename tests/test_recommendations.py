@@ -72,6 +72,50 @@ def test_repeats_of_a_hot_row_are_spread_and_collapse(spark):
     assert text.count("SPARK_PARTITION_ID") == 1 and text.count("Window [dense_rank") == 2
 
 
+def _executed(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_backfill_shuffles_and_scans_whole_rows_once(spark, sf_dir):
+    text = _executed(plan.recommendation_backfill(spark, sf_dir))
+    assert text.count("Exchange hashpartitioning(pulled_date") == 1
+    whole_scans = [line for line in text.splitlines() if "FileScan" in line and "description" in line.split("Batched")[0]]
+    assert len(whole_scans) == 1
+
+
+def test_backfill_collapses_frequent_repeats_and_keeps_odd_rows(spark):
+    day, ts = dt.date(2024, 1, 15), dt.datetime(2024, 1, 15, 8)
+    hot = [(day, 1, "t", "hot", None, "u", ts, "Text"), (None, None, None, None, None, None, None, None)]
+    few = [
+        (day, 1, "t", "hot", "", "u", ts, "Text"),
+        (day, 1, None, "hot", None, "u", ts, "Text"),
+        (day, 1, "t", "late", None, "v", ts + dt.timedelta(hours=1), "Text"),
+        (day, None, "t", "no integration", None, "u", ts, "Text"),
+    ]
+    copies = F.explode(F.sequence(F.lit(1), F.lit(20_000)))
+    items = _items(spark, hot).withColumn("n", copies).drop("n").unionByName(_items(spark, few + few)).repartition(8)
+    collapsed = rec.collapse_frequent_repeats(items)
+    assert collapsed.count() <= len(hot + few + few)
+    assert set(map(tuple, collapsed.collect())) == set(hot + few)
+    picks = {(p.for_date, p.integration, p.rank, p.topic, p.title, p.description) for p in rec.recommend_all_dates(items).collect()}
+    assert picks == {
+        (day, 1, 1, None, "hot", ""),
+        (day, 1, 2, "t", "hot", ""),
+        (day, 1, 3, "t", "hot", ""),
+        (day, 1, 4, "t", "late", ""),
+        (day, None, 1, "t", "no integration", ""),
+        (None, None, 1, None, None, ""),
+    }
+
+
+def test_backfill_leaves_rare_repeats_to_the_pick(spark):
+    row = (dt.date(2024, 1, 15), 1, "t", "twice", None, "u", dt.datetime(2024, 1, 15, 8), "Text")
+    items = _items(spark, [row, row])
+    assert rec.collapse_frequent_repeats(items).count() == 2
+    assert rec.recommend_all_dates(items).count() == 1
+
+
 def test_other_pull_dates_are_ignored(spark):
     day = dt.date(2024, 1, 15)
     rows = [(dt.date(2024, 1, 14), 1, None, "old", None, "u", dt.datetime(2024, 1, 1), "Video")]
